@@ -31,3 +31,22 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("bigint"))
         .drop("_part", "_offset", "_row_id")
     )
+
+
+def with_running_totals(df: DataFrame, order: list[Column], columns: list[str], suffix: str = "_cum") -> DataFrame:
+    """Add inclusive running sums of ``columns`` along the total order ``order``.
+
+    Same shape as ``with_positions``: sums run inside each sorted partition and
+    per-partition totals give the offsets, so no task ever holds all rows.
+    """
+    numbered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
+    numbered = numbered.withColumn("_part", part)
+    totals = numbered.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in columns])
+    inside = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, 0)
+    out = numbered.join(F.broadcast(offsets), "_part")
+    for c in columns:
+        out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.sum(c).over(inside))
+    return out.drop("_part", "_row_id", *[f"_o_{c}" for c in columns])

@@ -136,9 +136,13 @@ def path_instances(analyzed: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
     )
 
 
-def slot_observations(instances: DataFrame) -> DataFrame:
-    """Two observations per instance, one per filled slot, each with the full count."""
+def slot_observations(instances: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Two observations per instance, one per filled slot, each with the full count.
+
+    ``keys`` names extra columns carried along (such as a run id).
+    """
     return instances.select(
+        *keys,
         "line_id",
         F.inline(
             F.array(

@@ -73,27 +73,33 @@ def shared_fillers(
     keys: tuple[str, ...] = (),
     swap1: Column | None = None,
     swap2: Column | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Words filling the same side of both patterns of a pair, with both weights.
 
     ``swap1`` and ``swap2`` are optional boolean columns of ``pairs``; where
     true, that member's sides X and Y trade places before matching.  ``side``
     in the result is in the first member's (possibly swapped) terms.
+    ``by`` names key columns shared by pairs and features (such as a run id).
     """
     no = F.lit(False)
     units = pairs.select(
-        *keys, "path1", "path2", (swap1 if swap1 is not None else no).alias("_s1"),
+        *by, *keys, "path1", "path2", (swap1 if swap1 is not None else no).alias("_s1"),
         (swap2 if swap2 is not None else no).alias("_s2"),
     )
-    first = features.select(F.col("path").alias("path1"), F.col("side").alias("_side1"), "word", F.col("weight").alias("weight1"))
-    second = features.select(F.col("path").alias("path2"), F.col("side").alias("_side2"), "word", F.col("weight").alias("weight2"))
+    first = features.select(
+        *by, F.col("path").alias("path1"), F.col("side").alias("_side1"), "word", F.col("weight").alias("weight1")
+    )
+    second = features.select(
+        *by, F.col("path").alias("path2"), F.col("side").alias("_side2"), "word", F.col("weight").alias("weight2")
+    )
     side = F.when(F.col("_s1"), _swap(F.col("_side1"))).otherwise(F.col("_side1"))
     return (
-        units.join(first, "path1")
+        units.join(first, [*by, "path1"])
         .withColumn("side", side)
         .withColumn("_side2", F.when(F.col("_s2"), _swap(F.col("side"))).otherwise(F.col("side")))
-        .join(second, ["path2", "_side2", "word"])
-        .select(*keys, "path1", "path2", "side", "word", "weight1", "weight2")
+        .join(second, [*by, "path2", "_side2", "word"])
+        .select(*by, *keys, "path1", "path2", "side", "word", "weight1", "weight2")
     )
 
 
@@ -112,6 +118,7 @@ def score_pairs(
     keys: tuple[str, ...] = (),
     swap1: Column | None = None,
     swap2: Column | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score every row of ``pairs``, which must be distinct on keys + (path1, path2).
 
@@ -120,22 +127,22 @@ def score_pairs(
     """
     no = F.lit(False)
     units = pairs.select(
-        *keys, "path1", "path2", (swap1 if swap1 is not None else no).alias("_s1"),
+        *by, *keys, "path1", "path2", (swap1 if swap1 is not None else no).alias("_s1"),
         (swap2 if swap2 is not None else no).alias("_s2"),
     )
-    totals = side_totals(features)
-    shared = shared_fillers(units, features, keys, F.col("_s1"), F.col("_s2"))
+    totals = side_totals(features, by)
+    shared = shared_fillers(units, features, keys, F.col("_s1"), F.col("_s2"), by)
     both = F.col("weight1") + F.col("weight2")
-    numerators = shared.groupBy(*keys, "path1", "path2").agg(
+    numerators = shared.groupBy(*by, *keys, "path1", "path2").agg(
         F.sum(F.when(F.col("side") == "X", both).otherwise(F.lit(0.0))).alias("num_x"),
         F.sum(F.when(F.col("side") == "Y", both).otherwise(F.lit(0.0))).alias("num_y"),
     )
-    t1 = totals.select(F.col("path").alias("path1"), F.col("total_x").alias("tx1"), F.col("total_y").alias("ty1"))
-    t2 = totals.select(F.col("path").alias("path2"), F.col("total_x").alias("tx2"), F.col("total_y").alias("ty2"))
+    t1 = totals.select(*by, F.col("path").alias("path1"), F.col("total_x").alias("tx1"), F.col("total_y").alias("ty1"))
+    t2 = totals.select(*by, F.col("path").alias("path2"), F.col("total_x").alias("tx2"), F.col("total_y").alias("ty2"))
     joined = (
-        units.join(numerators, [*keys, "path1", "path2"], "left")
-        .join(t1, "path1", "left")
-        .join(t2, "path2", "left")
+        units.join(numerators, [*by, *keys, "path1", "path2"], "left")
+        .join(t1, [*by, "path1"], "left")
+        .join(t2, [*by, "path2"], "left")
         .fillna(0.0, ["num_x", "num_y", "tx1", "ty1", "tx2", "ty2"])
     )
     x1 = F.when(F.col("_s1"), F.col("ty1")).otherwise(F.col("tx1"))
@@ -143,7 +150,7 @@ def score_pairs(
     x2 = F.when(F.col("_s2"), F.col("ty2")).otherwise(F.col("tx2"))
     y2 = F.when(F.col("_s2"), F.col("tx2")).otherwise(F.col("ty2"))
     return joined.select(
-        *keys, "path1", "path2", *similarity_columns(F.col("num_x"), F.col("num_y"), x1 + x2, y1 + y2)
+        *by, *keys, "path1", "path2", *similarity_columns(F.col("num_x"), F.col("num_y"), x1 + x2, y1 + y2)
     )
 
 

@@ -28,35 +28,46 @@ from pyspark.sql import functions as F
 OBSERVATION_KEY = ["path", "slot", "word", "n", "x", "y"]
 
 
-def slot_totals(observations: DataFrame) -> DataFrame:
-    """N(*,s,*): every observation's count, repeats included."""
-    return observations.groupBy("slot").agg(F.sum("n").alias("n_slot"))
+def slot_totals(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """N(*,s,*): every observation's count, repeats included.
+
+    ``by`` names extra key columns (such as a run id) that scope every total
+    in this module, so several corpora are weighted in one plan.
+    """
+    return observations.groupBy(*by, "slot").agg(F.sum("n").alias("n_slot"))
 
 
-def distinct_observations(observations: DataFrame) -> DataFrame:
+def distinct_observations(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Collapse observations equal in path, slot, word, count and both fillers."""
-    return observations.select(*OBSERVATION_KEY).distinct()
+    return observations.select(*by, *OBSERVATION_KEY).distinct()
 
 
-def path_slot_totals(distinct_obs: DataFrame) -> DataFrame:
+def path_slot_totals(distinct_obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """N(p,s,*) over collapsed observations."""
-    return distinct_obs.groupBy("path", "slot").agg(F.sum("n").alias("n_path_slot"))
+    return distinct_obs.groupBy(*by, "path", "slot").agg(F.sum("n").alias("n_path_slot"))
 
 
-def slot_word_totals(distinct_obs: DataFrame) -> DataFrame:
+def slot_word_totals(distinct_obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """N(*,s,w) over collapsed observations, across all paths."""
-    return distinct_obs.groupBy("slot", "word").agg(F.sum("n").alias("n_slot_word"))
+    return distinct_obs.groupBy(*by, "slot", "word").agg(F.sum("n").alias("n_slot_word"))
 
 
-def attach_marginals(observations: DataFrame, distinct_obs: DataFrame | None = None) -> DataFrame:
+def attach_marginals(
+    observations: DataFrame, distinct_obs: DataFrame | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Each collapsed observation with its three marginal totals."""
     if distinct_obs is None:
-        distinct_obs = distinct_observations(observations)
+        distinct_obs = distinct_observations(observations, by)
+    return marginals_of(distinct_obs, slot_totals(observations, by), by)
+
+
+def marginals_of(distinct_obs: DataFrame, slot_sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Join collapsed observations with given slot totals and their own two totals."""
     return (
-        distinct_obs.join(slot_totals(observations), "slot")
-        .join(path_slot_totals(distinct_obs), ["path", "slot"])
-        .join(slot_word_totals(distinct_obs), ["slot", "word"])
-        .select(*OBSERVATION_KEY, "n_slot", "n_path_slot", "n_slot_word")
+        distinct_obs.join(slot_sums, [*by, "slot"])
+        .join(path_slot_totals(distinct_obs, by), [*by, "path", "slot"])
+        .join(slot_word_totals(distinct_obs, by), [*by, "slot", "word"])
+        .select(*by, *OBSERVATION_KEY, "n_slot", "n_path_slot", "n_slot_word")
     )
 
 
@@ -66,20 +77,20 @@ def additive_weight(n, n_slot, n_path_slot, n_slot_word):
     return F.ln(F.try_divide(top, bottom))
 
 
-def record_weights(counted: DataFrame) -> DataFrame:
+def record_weights(counted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Additive weight of each collapsed observation."""
     weight = additive_weight(F.col("n"), F.col("n_slot"), F.col("n_path_slot"), F.col("n_slot_word"))
-    return counted.select(*OBSERVATION_KEY, weight.alias("weight"))
+    return counted.select(*by, *OBSERVATION_KEY, weight.alias("weight"))
 
 
-def triple_weights(weighted: DataFrame) -> DataFrame:
+def triple_weights(weighted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One weight per (path, slot, word): the largest of its observations."""
-    return weighted.groupBy("path", "slot", "word").agg(F.max("weight").alias("weight"))
+    return weighted.groupBy(*by, "path", "slot", "word").agg(F.max("weight").alias("weight"))
 
 
-def corpus_weights(observations: DataFrame) -> DataFrame:
+def corpus_weights(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Observations to the additive (path, slot, word, weight) table."""
-    return triple_weights(record_weights(attach_marginals(observations)))
+    return triple_weights(record_weights(attach_marginals(observations, by=by), by), by)
 
 
 def side_of_slot(slot):
@@ -87,23 +98,23 @@ def side_of_slot(slot):
     return F.when(slot.startswith("N"), F.lit("X")).otherwise(F.lit("Y"))
 
 
-def assign_sides(weights: DataFrame) -> DataFrame:
-    return weights.select("path", "slot", "word", "weight", side_of_slot(F.col("slot")).alias("side"))
+def assign_sides(weights: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return weights.select(*by, "path", "slot", "word", "weight", side_of_slot(F.col("slot")).alias("side"))
 
 
-def side_features(sided: DataFrame) -> DataFrame:
+def side_features(sided: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One weight per (path, side, word): the largest over the side's slots."""
-    return sided.groupBy("path", "side", "word").agg(F.max("weight").alias("weight"))
+    return sided.groupBy(*by, "path", "side", "word").agg(F.max("weight").alias("weight"))
 
 
-def additive_features(observations: DataFrame) -> DataFrame:
+def additive_features(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Observations to (path, side, word, weight) under the additive measure."""
-    return side_features(assign_sides(corpus_weights(observations)))
+    return side_features(assign_sides(corpus_weights(observations, by), by), by)
 
 
-def side_totals(features: DataFrame) -> DataFrame:
+def side_totals(features: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per path, the sums of its side-X and side-Y weights (0 for an empty side)."""
-    return features.groupBy("path").agg(
+    return features.groupBy(*by, "path").agg(
         F.sum(F.when(F.col("side") == "X", F.col("weight")).otherwise(F.lit(0.0))).alias("total_x"),
         F.sum(F.when(F.col("side") == "Y", F.col("weight")).otherwise(F.lit(0.0))).alias("total_y"),
     )

@@ -153,3 +153,77 @@ def path_instances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_observations(spark, data_dir)
+
+
+# --- corpus reports ---------------------------------------------------------
+
+
+def head_word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per head word: distinct lines, accepted lines and total count.
+
+    Head words are the corpus's natural key and are heavily skewed; the
+    grouped counts aggregate partially on every task, so a head word holding
+    a large share of lines still reaches the final reducer as one row per task.
+    """
+    outcomes = _analyzed(spark, data_dir).select("line_id", "head_word", "n", "reason").dropDuplicates(["line_id"])
+    return outcomes.groupBy("head_word").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+    )
+
+
+def outcome(reason):
+    return F.coalesce(reason, F.lit("accepted"))
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus file and outcome: distinct lines and their total count."""
+    outcomes = (
+        _analyzed(spark, data_dir, ("line_id", "shard"))
+        .select("line_id", "shard", "n", "reason")
+        .dropDuplicates(["line_id"])
+    )
+    return outcomes.groupBy("shard", outcome(F.col("reason")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+    )
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered corpus file: rows, lines, re-deliveries, blanks, arrival times.
+
+    Late lines arrive more than 24 hours after the file's first arrival.
+    """
+    rows = tables.fragment_lines(spark, data_dir)
+    per_line = rows.groupBy("shard", "line_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("ingested_at").alias("_arrival"),
+        F.max(F.coalesce(F.trim(F.col("value")) == "", F.lit(False)).cast("int")).alias("_blank"),
+        F.max(F.col("ingested_at").isNull().cast("int")).alias("_no_arrival"),
+    )
+    per_shard = per_line.groupBy("shard").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("_blank").cast("bigint").alias("blank"),
+        F.sum("_no_arrival").cast("bigint").alias("null_arrival"),
+        F.min("_arrival").alias("first_arrival"),
+        F.max("_arrival").alias("last_arrival"),
+    )
+    late = (
+        per_line.join(per_shard.select("shard", "first_arrival"), "shard")
+        .where(F.col("_arrival") > F.col("first_arrival") + F.expr("INTERVAL 24 HOURS"))
+        .groupBy("shard")
+        .agg(F.count(F.lit(1)).alias("late"))
+    )
+    return per_shard.join(late, "shard", "left").select(
+        "shard",
+        "rows",
+        "lines",
+        (F.col("rows") - F.col("lines")).alias("redelivered"),
+        "blank",
+        "null_arrival",
+        "first_arrival",
+        "last_arrival",
+        F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
+    )

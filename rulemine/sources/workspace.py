@@ -14,6 +14,7 @@ import hashlib
 import tempfile
 import time
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +43,28 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _code_fingerprint() -> str:
+    """Digest of this package's source, so stored state never outlives the code that wrote it."""
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent.parent
+    for source in sorted(package.rglob("*.py")):
+        digest.update(source.relative_to(package).as_posix().encode("utf-8"))
+        digest.update(source.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for one job over one input folder, under the shared root.
 
-    The input folder's name is hashed in, so re-running a job on the same
-    input finds its earlier state and a different input never mixes with it.
+    The input folder's name and the code's fingerprint are hashed in, so
+    re-running a job on the same input with the same code finds its earlier
+    state, while a different input or a changed job never mixes with it.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = f"{data_dir.rstrip('/')}\n{CODE_FINGERPRINT}"
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/{tag}"
 
 
@@ -101,14 +117,22 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of a stored table; returns its folder."""
+def write_version(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, text: bool = False
+) -> str:
+    """Write ``df`` as the new current version of a stored table; returns its folder.
+
+    Parquet by default; ``text`` writes a one-column DataFrame as text lines.
+    """
     name = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    if text:
+        writer.text(folder)
+    else:
+        writer.parquet(folder)
     return folder
 
 
@@ -116,3 +140,54 @@ def read_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a stored table, with its stored schema."""
     folder = latest_version(spark, table)
     return None if folder is None else spark.read.parquet(folder)
+
+
+_BATCH_PREFIX = "batch="
+
+
+def batch_folder(table: str, batch: str | int) -> str:
+    return f"{table}/{_BATCH_PREFIX}{batch}"
+
+
+def write_batch(df: DataFrame, table: str, batch: str | int) -> bool:
+    """Append ``df`` to an append-only table as batch ``batch``, once.
+
+    A batch that already completed is left alone, so replaying it (after a
+    restart, or a stream re-running its last micro-batch) adds nothing.  An
+    attempt cut off before its commit marker is ignored by readers and the
+    batch is written again under a fresh attempt folder.  Returns whether
+    anything was written.
+    """
+    spark = df.sparkSession
+    folder = batch_folder(table, batch)
+    if _complete_attempt(spark, folder) is not None:
+        return False
+    attempt = f"{folder}/attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    return True
+
+
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    for name in list_children(spark, folder):
+        if name.startswith("attempt=") and is_complete(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def batch_paths(spark: SparkSession, table: str) -> list[str]:
+    """One completed attempt folder per committed batch of an append-only table."""
+    out = []
+    for name in list_children(spark, table):
+        if name.startswith(_BATCH_PREFIX):
+            done = _complete_attempt(spark, f"{table}/{name}")
+            if done is not None:
+                out.append(done)
+    return out
+
+
+def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
+    """All committed batches of an append-only table (empty with ``schema`` if none)."""
+    paths = batch_paths(spark, table)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
