@@ -141,7 +141,7 @@ def slot_observations(instances: DataFrame, keys: tuple[str, ...] = ()) -> DataF
 
     ``keys`` names extra columns carried along (such as a run id).
     """
-    return instances.select(
+    split = instances.select(
         *keys,
         "line_id",
         F.inline(
@@ -155,6 +155,7 @@ def slot_observations(instances: DataFrame, keys: tuple[str, ...] = ()) -> DataF
         "y",
         "n",
     )
+    return split.select(*keys, "line_id", "role", "path", "slot", "word", "x", "y", "n")
 
 
 def locate_arguments(analyzed: DataFrame) -> DataFrame:

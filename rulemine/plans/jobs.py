@@ -284,13 +284,18 @@ def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
         used = inputs.select("run_id", "shard").distinct()
         return inst.join(used, "shard").select("run_id", "line_id", "path", "slot_x", "x", "slot_y", "y", "n")
 
-    run_instances = stages.resume_stage(spark, root, "all", "instances", instances, ["run_id"])
+    # Partition folders read back as inferred types, so the key is cast back to bigint.
+    run_instances = stages.resume_stage(spark, root, "all", "instances", instances, ["run_id"]).withColumn(
+        "run_id", F.col("run_id").cast("bigint")
+    )
 
     def features() -> DataFrame:
         observations = extraction.slot_observations(run_instances, by)
         return weights.additive_features(observations, by)
 
-    run_features = stages.resume_stage(spark, root, "all", "features", features, ["run_id"])
+    run_features = stages.resume_stage(spark, root, "all", "features", features, ["run_id"]).withColumn(
+        "run_id", F.col("run_id").cast("bigint")
+    )
 
     def scores() -> DataFrame:
         lists = requests.select("run_id", pair_sources.mode_list(F.col("mode")).alias("label"))
@@ -299,7 +304,9 @@ def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = similarity.score_pairs(units, run_features, by=by)
         return similarity.nonzero_scores(scored).select("run_id", "path1", "path2", "score")
 
-    run_scores = stages.resume_stage(spark, root, "all", "scores", scores, ["run_id"])
+    run_scores = stages.resume_stage(spark, root, "all", "scores", scores, ["run_id"]).withColumn(
+        "run_id", F.col("run_id").cast("bigint")
+    )
     files = f"{root}/score_files"
     if workspace.latest_version(spark, files) is None:
         lines = run_scores.select(

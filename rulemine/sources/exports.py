@@ -41,8 +41,8 @@ def read_score_file(spark: SparkSession, folder: str) -> DataFrame:
     line_no follows file order; the patterns split at the first ' Y X '.
     """
     latest = workspace.latest_version(spark, folder)
-    raw = spark.read.schema(TEXT_LINE).text(latest).withColumn("_offset", F.monotonically_increasing_id())
-    numbered = with_positions(raw, [F.col("_offset")], "line_no")
+    raw = spark.read.schema(TEXT_LINE).text(latest).withColumn("_file_order", F.monotonically_increasing_id())
+    numbered = with_positions(raw, [F.col("_file_order")], "line_no")
     split = numbered.select(
         "line_no",
         F.substring_index(F.col("value"), "\t", 1).alias("_patterns"),
