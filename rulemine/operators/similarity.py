@@ -124,16 +124,58 @@ def score_pairs(
 
     A pattern without features has totals 0, so its pair scores 0 or null.
     ``swap1`` / ``swap2`` swap a member's sides, as in ``shared_fillers``.
+
+    The measure is symmetric, so each unordered pair is scored once, with
+    its paths in byte order, and that one result serves both listed
+    directions.  Both directions then carry bit-identical values (floating
+    sums taken in another order could differ in the last place), and a pair
+    listed both ways costs one score.
     """
     no = F.lit(False)
     units = pairs.select(
         *by, *keys, "path1", "path2", (swap1 if swap1 is not None else no).alias("_s1"),
         (swap2 if swap2 is not None else no).alias("_s2"),
     )
+    flip = F.col("path1") > F.col("path2")
+    oriented = units.withColumns(
+        {
+            "_c1": F.least("path1", "path2"),
+            "_c2": F.greatest("path1", "path2"),
+            "_cs1": F.when(flip, F.col("_s2")).otherwise(F.col("_s1")),
+            "_cs2": F.when(flip, F.col("_s1")).otherwise(F.col("_s2")),
+        }
+    )
+    canonical = oriented.select(
+        *by,
+        F.col("_c1").alias("path1"),
+        F.col("_c2").alias("path2"),
+        F.col("_cs1").alias("_s1"),
+        F.col("_cs2").alias("_s2"),
+    ).distinct()
+    scored = _score_units(canonical, features, by).select(
+        *by,
+        F.col("path1").alias("_c1"),
+        F.col("path2").alias("_c2"),
+        F.col("_s1").alias("_cs1"),
+        F.col("_s2").alias("_cs2"),
+        "sim_x",
+        "sim_y",
+        "score",
+    )
+    return oriented.join(scored, [*by, "_c1", "_c2", "_cs1", "_cs2"]).select(
+        *by, *keys, "path1", "path2", "sim_x", "sim_y", "score"
+    )
+
+
+def _score_units(units: DataFrame, features: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Scores of distinct (by, path1, path2, _s1, _s2) units, flags kept."""
+    keys = ("_s1", "_s2")
     totals = side_totals(features, by)
-    shared = shared_fillers(units, features, keys, F.col("_s1"), F.col("_s2"), by)
+    # The flags travel as keys under their own names; shared_fillers reads them as swaps.
+    flagged = units.withColumns({"_f1": F.col("_s1"), "_f2": F.col("_s2")})
+    shared = shared_fillers(flagged, features, ("_f1", "_f2"), F.col("_s1"), F.col("_s2"), by)
     both = F.col("weight1") + F.col("weight2")
-    numerators = shared.groupBy(*by, *keys, "path1", "path2").agg(
+    numerators = shared.groupBy(*by, F.col("_f1").alias("_s1"), F.col("_f2").alias("_s2"), "path1", "path2").agg(
         F.sum(F.when(F.col("side") == "X", both).otherwise(F.lit(0.0))).alias("num_x"),
         F.sum(F.when(F.col("side") == "Y", both).otherwise(F.lit(0.0))).alias("num_y"),
     )
@@ -150,7 +192,7 @@ def score_pairs(
     x2 = F.when(F.col("_s2"), F.col("ty2")).otherwise(F.col("tx2"))
     y2 = F.when(F.col("_s2"), F.col("tx2")).otherwise(F.col("ty2"))
     return joined.select(
-        *by, *keys, "path1", "path2", *similarity_columns(F.col("num_x"), F.col("num_y"), x1 + x2, y1 + y2)
+        *by, "path1", "path2", *keys, *similarity_columns(F.col("num_x"), F.col("num_y"), x1 + x2, y1 + y2)
     )
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulemine.plans import sqltext
 from rulemine.operators import extraction, filters
 from rulemine.operators.lemmas import lemma_table, lemmatize_fragments
 from rulemine.sources import tables
@@ -227,3 +228,72 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_arrival",
         F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
     )
+
+
+# --- the same results as plain SQL (see plans.sqltext) -------------------------
+
+_NOUNS = "len(list_filter(tokens, lambda t: starts_with(t.pos, 'NN') OR starts_with(t.pos, 'PRP')))"
+SCAN_CORPUS_SQL = sqltext.CORPUS + "SELECT line_id, shard, value FROM lines"
+LOAD_FRAGMENTS_SQL = sqltext.CORPUS + "SELECT line_id, head_word, tokens, n, malformed FROM typed"
+REJECT_REASONS_SQL = sqltext.CORPUS + "SELECT line_id, reason FROM outcomes"
+FILTER_CONTENT_HEADS_SQL = sqltext.CORPUS + (
+    "SELECT line_id, head_word FROM typed WHERE NOT malformed AND head_word NOT IN "
+    "('am', 'is', 'are', 'were', 'be', 'been', 'have', 'has', 'had', 'do', 'does', 'did')"
+)
+FILTER_ALPHA_HEADS_SQL = sqltext.CORPUS + (
+    "SELECT line_id, head_word FROM typed WHERE NOT malformed AND regexp_matches(head_word, '^[a-z]')"
+)
+FILTER_VERB_ROOTS_SQL = sqltext.CORPUS + (
+    "SELECT line_id, tokens[root_pos].word AS root_word FROM located WHERE starts_with(tokens[root_pos].pos, 'VB')"
+)
+FILTER_TWO_NOUNS_SQL = sqltext.CORPUS + (
+    f"SELECT line_id, CAST({_NOUNS} AS INTEGER) AS nouns FROM located WHERE {_NOUNS} >= 2"
+)
+FILTER_SUBJECT_OBJECT_SQL = sqltext.CORPUS + (
+    "SELECT line_id, subj_pos, obj_pos FROM located WHERE subj_pos IS NOT NULL AND obj_pos IS NOT NULL"
+)
+FILTER_CLEAN_WORDS_SQL = sqltext.CORPUS + (
+    "SELECT line_id FROM located WHERE len(list_filter(tokens, lambda t: regexp_matches(t.word, '[-:,@!]'))) = 0"
+)
+FILTER_ARGUMENT_ORDER_SQL = sqltext.CORPUS + (
+    "SELECT line_id FROM walked WHERE root_pos IS NOT NULL AND subj_pos IS NOT NULL AND obj_pos IS NOT NULL "
+    "AND walk_ok AND len(list_filter(obj_walk[2:], lambda p: lower(tokens[p].word) = lower(tokens[subj_pos].word) "
+    "AND tokens[p].pos = tokens[subj_pos].pos)) = 0"
+)
+DROP_MALFORMED_SQL = sqltext.CORPUS + (
+    "SELECT line_id, shard, reason, value FROM outcomes WHERE reason IN ('malformed', 'broken_chain', 'preposition_filler')"
+)
+LOCATE_ARGUMENTS_SQL = sqltext.CORPUS + "SELECT line_id, root_pos, subj_pos, obj_pos FROM located"
+DEPENDENCY_CHAINS_SQL = sqltext.CORPUS + (
+    "SELECT line_id, root_pos, subj_chain, obj_chain FROM outcomes "
+    "WHERE reason IS NULL OR reason IN ('object_under_subject', 'preposition_filler')"
+)
+LABEL_SLOTS_SQL = sqltext.CORPUS + "SELECT line_id, slot_x, x, slot_y, y FROM outcomes WHERE reason IS NULL"
+PATH_INSTANCES_SQL = sqltext.CORPUS + (
+    "SELECT line_id, path, slot_x, x, slot_y, y, n FROM outcomes WHERE reason IS NULL"
+)
+SLOT_OBSERVATIONS_SQL = sqltext.CORPUS + sqltext.WEIGHTS + (
+    "SELECT line_id, role, path, slot, word, x, y, n FROM observations"
+)
+HEAD_WORD_PROFILE_SQL = sqltext.CORPUS + (
+    "SELECT head_word, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted, "
+    "CAST(coalesce(sum(n), 0) AS BIGINT) AS total FROM outcomes GROUP BY head_word"
+)
+REJECT_SUMMARY_SQL = sqltext.CORPUS + (
+    "SELECT shard, coalesce(reason, 'accepted') AS outcome, count(*) AS lines, "
+    "CAST(coalesce(sum(n), 0) AS BIGINT) AS total FROM outcomes GROUP BY shard, coalesce(reason, 'accepted')"
+)
+INGEST_AUDIT_SQL = """
+WITH per_shard AS (
+    SELECT shard, count(*) AS rows, count(DISTINCT line_id) AS lines,
+           count(DISTINCT line_id) FILTER (WHERE trim(value) = '') AS blank,
+           count(DISTINCT line_id) FILTER (WHERE ingested_at IS NULL) AS null_arrival,
+           min(ingested_at) AS first_arrival, max(ingested_at) AS last_arrival
+    FROM fragment_lines GROUP BY shard
+)
+SELECT p.shard, p.rows, p.lines, p.rows - p.lines AS redelivered, p.blank, p.null_arrival,
+       p.first_arrival, p.last_arrival,
+       (SELECT count(DISTINCT f.line_id) FROM fragment_lines f
+        WHERE f.shard = p.shard AND f.ingested_at > p.first_arrival + INTERVAL 24 HOURS) AS late
+FROM per_shard p
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulemine.operators import discovery
+from rulemine.plans import sqltext
 from rulemine.plans.features import corpus_features
 
 
@@ -41,3 +42,58 @@ def rule_components(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return labels.join(sizes, "label").select(
         F.col("node").alias("path"), F.col("label").alias("component"), F.col("size").cast("bigint").alias("size")
     )
+
+
+# --- the same results as plain SQL (see plans.sqltext) -------------------------
+
+_ALL_PAIRS = sqltext.CORPUS + sqltext.WEIGHTS + """, candidates AS (
+    SELECT DISTINCT f1.path AS path1, f2.path AS path2
+    FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path
+), candidate_sims AS (
+    SELECT c.path1, c.path2,
+           coalesce(n.num_x, 0.0) / nullif(t1.total_x + t2.total_x, 0.0) AS sim_x,
+           coalesce(n.num_y, 0.0) / nullif(t1.total_y + t2.total_y, 0.0) AS sim_y
+    FROM candidates c
+    LEFT JOIN (SELECT f1.path AS path1, f2.path AS path2,
+                      sum(f1.weight + f2.weight) FILTER (WHERE f1.side = 'X') AS num_x,
+                      sum(f1.weight + f2.weight) FILTER (WHERE f1.side = 'Y') AS num_y
+               FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path
+               GROUP BY f1.path, f2.path) n ON n.path1 = c.path1 AND n.path2 = c.path2
+    JOIN totals t1 ON t1.path = c.path1
+    JOIN totals t2 ON t2.path = c.path2
+), graph AS (
+    SELECT path1, path2, sim_x, sim_y, sqrt(sim_x * sim_y) AS score
+    FROM candidate_sims WHERE sim_x * sim_y > 0
+)
+"""
+ALL_PAIR_SCORES_SQL = _ALL_PAIRS + "SELECT path1, path2, sim_x, sim_y, score FROM graph"
+DISCOVER_RULES_SQL = _ALL_PAIRS + """SELECT path, other, score, rank FROM (
+    SELECT path, other, score,
+           CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, other) AS INTEGER) AS rank
+    FROM (SELECT path1 AS path, path2 AS other, score FROM graph UNION ALL SELECT path2, path1, score FROM graph))
+WHERE rank <= 10"""
+RULE_COMPONENTS_SQL = sqltext.CORPUS + sqltext.WEIGHTS + """, candidates AS (
+    SELECT DISTINCT f1.path AS path1, f2.path AS path2
+    FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path
+), nums AS (
+    SELECT f1.path AS path1, f2.path AS path2,
+           sum(f1.weight + f2.weight) FILTER (WHERE f1.side = 'X') AS num_x,
+           sum(f1.weight + f2.weight) FILTER (WHERE f1.side = 'Y') AS num_y
+    FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path
+    GROUP BY f1.path, f2.path
+), edges AS (
+    SELECT c.path1 AS src, c.path2 AS dst FROM candidates c
+    JOIN nums n ON n.path1 = c.path1 AND n.path2 = c.path2
+    JOIN totals t1 ON t1.path = c.path1 JOIN totals t2 ON t2.path = c.path2
+    WHERE sqrt((coalesce(n.num_x, 0.0) / nullif(t1.total_x + t2.total_x, 0.0))
+             * (coalesce(n.num_y, 0.0) / nullif(t1.total_y + t2.total_y, 0.0))) >= 0.5
+), links AS (
+    SELECT src, dst FROM edges UNION SELECT dst, src FROM edges
+), reach(node, origin) AS (
+    SELECT DISTINCT path, path FROM features
+    UNION
+    SELECT l.dst, r.origin FROM reach r JOIN links l ON l.src = r.node
+), labels AS (
+    SELECT node AS path, min(origin) AS component FROM reach GROUP BY node
+)
+SELECT path, component, count(*) OVER (PARTITION BY component) AS size FROM labels"""

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rulemine.plans import sqltext
 from rulemine.operators import weights
 from rulemine.plans.corpus import corpus_instances, corpus_observations
 
@@ -157,3 +158,42 @@ def approx_filler_counts_of(features: DataFrame, relative_error: float = 0.01) -
 def approx_filler_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap filler-vocabulary size per path and side (about 1% standard error)."""
     return approx_filler_counts_of(corpus_features(spark, data_dir))
+
+
+# --- the same results as plain SQL (see plans.sqltext) -------------------------
+
+_WEIGHTS = sqltext.CORPUS + sqltext.WEIGHTS
+SLOT_TOTALS_SQL = _WEIGHTS + "SELECT slot, n_slot FROM slot_sums"
+DISTINCT_OBSERVATIONS_SQL = _WEIGHTS + "SELECT path, slot, word, n, x, y FROM collapsed"
+PATH_SLOT_TOTALS_SQL = _WEIGHTS + "SELECT path, slot, n_path_slot FROM path_slot_sums"
+SLOT_WORD_TOTALS_SQL = _WEIGHTS + "SELECT slot, word, n_slot_word FROM slot_word_sums"
+ATTACH_MARGINALS_SQL = _WEIGHTS + (
+    "SELECT path, slot, word, n, x, y, n_slot, n_path_slot, n_slot_word FROM counted"
+)
+RECORD_WEIGHTS_SQL = _WEIGHTS + "SELECT path, slot, word, n, x, y, weight FROM record_weighted"
+TRIPLE_WEIGHTS_SQL = _WEIGHTS + "SELECT path, slot, word, weight FROM triples"
+ASSIGN_SIDES_SQL = _WEIGHTS + "SELECT path, slot, word, weight, side FROM sided"
+SIDE_FEATURES_SQL = _WEIGHTS + "SELECT path, side, word, weight FROM features"
+SIDE_TOTALS_SQL = _WEIGHTS + "SELECT path, total_x, total_y FROM totals"
+PMI_WEIGHTS_SQL = _WEIGHTS + "SELECT path, side, word, weight FROM pmi_features"
+TOP_FILLERS_SQL = _WEIGHTS + (
+    "SELECT path, side, rank, word, weight FROM (SELECT path, side, word, weight, "
+    "CAST(row_number() OVER (PARTITION BY path, side ORDER BY weight DESC, word) AS INTEGER) AS rank "
+    "FROM features) WHERE rank <= 10"
+)
+FREQUENT_PATHS_SQL = _WEIGHTS + (
+    "SELECT path, rank, lines, total FROM (SELECT path, lines, total, "
+    "CAST(row_number() OVER (ORDER BY total DESC, path) AS INTEGER) AS rank FROM "
+    "(SELECT path, count(*) AS lines, CAST(sum(n) AS BIGINT) AS total FROM instances GROUP BY path)) "
+    "WHERE rank <= 100"
+)
+PATH_CATALOG_SQL = _WEIGHTS + (
+    "SELECT path, count(*) AS lines, CAST(sum(n) AS BIGINT) AS total, count(DISTINCT x) AS x_words, "
+    "count(DISTINCT y) AS y_words, count(DISTINCT slot_x) AS x_slots, count(DISTINCT slot_y) AS y_slots "
+    "FROM instances GROUP BY path"
+)
+SLOT_INVENTORY_SQL = _WEIGHTS + (
+    "SELECT slot, CASE WHEN starts_with(slot, 'N') THEN 'X' ELSE 'Y' END AS side, count(*) AS observations, "
+    "CAST(sum(n) AS BIGINT) AS n_slot, count(DISTINCT path) AS paths, count(DISTINCT word) AS words "
+    "FROM observations GROUP BY slot"
+)

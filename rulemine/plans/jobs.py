@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rulemine.functions.fragments import TOKENS
 from rulemine.operators import extraction, similarity, weights
+from rulemine.plans import sqltext
 from rulemine.plans.corpus import analyzed_of, delivered_lines, observations_of
 from rulemine.plans.features import features_of
 from rulemine.plans.scoring import labelled_scores, listed_pairs
@@ -438,3 +439,38 @@ def score_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in names:
         merge_pair_lines(spark, store, features, pair_lines.where(F.col("list_name") == name))
     return workspace.read_batches(spark, f"{store}/scores", SCORES_SCHEMA)
+
+
+# --- the same results as plain SQL (see plans.sqltext) -------------------------
+
+_CORPUS_SQL = sqltext.CORPUS
+_WEIGHTS_SQL = sqltext.CORPUS + sqltext.WEIGHTS
+_PAIRS_SQL = sqltext.CORPUS + sqltext.WEIGHTS + sqltext.PAIRS
+CORPUS_INGEST_SQL = _CORPUS_SQL + "SELECT line_id, shard, ingested_at, head_word, tokens, n, reason FROM outcomes"
+CORPUS_WEIGHTS_JOB_SQL = _WEIGHTS_SQL + "SELECT path, slot, word, weight FROM triples"
+PATH_VECTORS_JOB_SQL = _WEIGHTS_SQL + (
+    "SELECT path, list({'side': side, 'word': word, 'weight': weight} ORDER BY side, word, weight) AS features "
+    "FROM sided GROUP BY path"
+)
+PAIR_SCORES_JOB_SQL = _PAIRS_SQL + "SELECT label, path1, path2, sim_x, sim_y, score FROM final_scores"
+STAGE_ROUNDTRIP_SQL = _CORPUS_SQL + "SELECT line_id, path, slot_x, x, slot_y, y, n FROM outcomes WHERE reason IS NULL"
+SCORE_FILE_EXPORT_SQL = _PAIRS_SQL + (
+    "SELECT row_number() OVER (ORDER BY path2 || '@' || path1) AS line_no, path2, path1, score "
+    "FROM final_scores WHERE label = 'positive'"
+)
+WEIGHTS_FILE_EXPORT_SQL = CORPUS_WEIGHTS_JOB_SQL
+PAIR_LIST_INGEST_SQL = _PAIRS_SQL + "SELECT pair_id, label, path1, path2, inverted FROM normalized"
+RUN_INPUT_FILES_SQL = """
+WITH slots AS (
+    SELECT run_id, mode, unnest(inputs) AS shard, generate_subscripts(inputs, 1) AS position FROM run_requests
+), per_shard AS (
+    SELECT shard, count(DISTINCT line_id) AS lines FROM fragment_lines GROUP BY shard
+)
+SELECT s.run_id, CAST(s.position AS INTEGER) AS position, s.shard, coalesce(p.lines, 0) AS lines,
+       coalesce(p.lines, 0) > 0 AS present,
+       CASE WHEN lower(s.mode) = 'positive' THEN 'positive' ELSE 'negative' END AS list
+FROM slots s LEFT JOIN per_shard p ON p.shard = s.shard
+WHERE s.shard <> 'NA'
+"""
+WEIGHTS_MERGE_SQL = CORPUS_WEIGHTS_JOB_SQL
+SCORE_NEW_PAIRS_SQL = PAIR_SCORES_JOB_SQL
