@@ -10,27 +10,27 @@ from pyspark.sql import functions as F
 
 from rulemine.operators import discovery
 from rulemine.plans import sqltext
-from rulemine.plans.features import corpus_features
+from rulemine.plans.features import stored_features
 
 
 def all_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full similarity graph: every pair of paths sharing a filler, scored."""
-    return discovery.all_pair_scores(corpus_features(spark, data_dir))
+    return discovery.all_pair_scores(stored_features(spark, data_dir))
 
 
 def discover_rules(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every path, its k most similar paths; no pair list needed."""
-    return discovery.discover_rules(corpus_features(spark, data_dir), k).select("path", "other", "score", "rank")
+    return discovery.discover_rules(stored_features(spark, data_dir), k).select("path", "other", "score", "rank")
 
 
 def approx_similar_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Near neighbours of every path from a cheaper candidate set, scored exactly."""
-    return discovery.approx_similar_paths(corpus_features(spark, data_dir), k)
+    return discovery.approx_similar_paths(stored_features(spark, data_dir), k)
 
 
 def rule_components(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Clusters of mutual paraphrases: components of the graph of scores >= threshold."""
-    features = corpus_features(spark, data_dir).checkpoint(eager=True)
+    features = stored_features(spark, data_dir)
     nodes = features.select(F.col("path").alias("node")).distinct()
     edges = (
         discovery.all_pair_scores(features)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rulemine.plans import sqltext
 from rulemine.operators import weights
 from rulemine.plans.corpus import corpus_instances, corpus_observations
+from rulemine.sources import workspace
 
 ADDITIVE = "additive"
 PMI = "pmi"
@@ -33,6 +34,20 @@ def corpus_features(
     return features_of(corpus_observations(spark, data_dir, inputs), measure)
 
 
+def stored_features(
+    spark: SparkSession, data_dir: str, measure: str = ADDITIVE, inputs: Iterable[str] | None = None
+) -> DataFrame:
+    """Corpus features written once to the shared checkpoint folder and read back.
+
+    Scoring plans read the features three or more times (both pair members
+    and the side totals); reading a stored copy runs the extraction and the
+    marginals once instead of once per branch, and cuts the lineage so a
+    lost executor recomputes from the stored table, not from the corpus.
+    """
+    workspace.shared_root(spark)
+    return corpus_features(spark, data_dir, measure, inputs).checkpoint(eager=True)
+
+
 def slot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.slot_totals(corpus_observations(spark, data_dir))
 

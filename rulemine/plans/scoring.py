@@ -20,9 +20,9 @@ from rulemine.plans.corpus import (
     instances_of,
     observations_of,
 )
-from rulemine.plans.features import ADDITIVE, PMI, corpus_features, features_of
+from rulemine.plans.features import ADDITIVE, PMI, corpus_features, features_of, stored_features
 from rulemine.sources import pairs as pair_sources
-from rulemine.sources import tables
+from rulemine.sources import tables, workspace
 
 SCORE_COLUMNS = ["label", "path1", "path2", "sim_x", "sim_y", "score"]
 
@@ -49,7 +49,7 @@ def final_scores(pairs: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def scored_lists(spark: SparkSession, data_dir: str, measure: str = ADDITIVE) -> DataFrame:
-    return final_scores(listed_pairs(spark, data_dir), corpus_features(spark, data_dir, measure))
+    return final_scores(listed_pairs(spark, data_dir), stored_features(spark, data_dir, measure))
 
 
 # --- sources and pair shaping ------------------------------------------------
@@ -70,16 +70,16 @@ def pair_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     endpoints = similarity.pair_endpoints(listed_pairs(spark, data_dir))
-    return similarity.pair_features(endpoints, corpus_features(spark, data_dir))
+    return similarity.pair_features(endpoints, stored_features(spark, data_dir))
 
 
 def shared_fillers(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = similarity.distinct_pairs(listed_pairs(spark, data_dir))
-    return similarity.shared_fillers(pairs, corpus_features(spark, data_dir))
+    return similarity.shared_fillers(pairs, stored_features(spark, data_dir))
 
 
 def path_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.path_similarity(listed_pairs(spark, data_dir), corpus_features(spark, data_dir))
+    return similarity.path_similarity(listed_pairs(spark, data_dir), stored_features(spark, data_dir))
 
 
 def nonzero_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def pmi_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverse_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.inverse_similarity(listed_pairs(spark, data_dir), corpus_features(spark, data_dir))
+    return similarity.inverse_similarity(listed_pairs(spark, data_dir), stored_features(spark, data_dir))
 
 
 def score_one_pair(
@@ -135,7 +135,8 @@ def lemmatize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemma_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed pairs scored against the lemmatized corpus."""
     lexicon = tables.lexicon(spark, data_dir)
-    features = features_of(observations_of(delivered_lines(spark, data_dir), lexicon))
+    workspace.shared_root(spark)
+    features = features_of(observations_of(delivered_lines(spark, data_dir), lexicon)).checkpoint(eager=True)
     return final_scores(listed_pairs(spark, data_dir), features)
 
 
@@ -149,7 +150,7 @@ def lemma_path_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_units(spark: SparkSession, data_dir: str, measure: str = ADDITIVE) -> DataFrame:
-    return labelled_scores(listed_pairs(spark, data_dir), corpus_features(spark, data_dir, measure))
+    return labelled_scores(listed_pairs(spark, data_dir), stored_features(spark, data_dir, measure))
 
 
 def evaluate_pairs(
