@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rulemine.plans import sqltext
 from rulemine.operators import extraction, filters
 from rulemine.operators.lemmas import lemma_table, lemmatize_fragments
-from rulemine.sources import tables
+from rulemine.sources import stages, tables, workspace
 from rulemine.sources.corpus import load_fragments as parse_lines
 from rulemine.sources.corpus import scan_corpus as scan_lines
 from rulemine.sources.corpus import used_inputs
@@ -123,16 +123,31 @@ def filter_argument_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_argument_order(_analyzed(spark, data_dir)).dropDuplicates(["line_id"])
 
 
-def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines set aside because nothing can be extracted from them, with the raw text."""
-    analyzed = _analyzed(spark, data_dir, ("line_id", "shard", "value"))
+UNEXTRACTABLE = ("malformed", "broken_chain", "preposition_filler")
+
+
+def unextractable_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines no relation can be extracted from, with reason and raw text."""
+    analyzed = analyzed_of(lines, ("line_id", "shard", "value"))
     return (
-        analyzed.where(F.col("reason").isin("malformed", "broken_chain", "preposition_filler"))
+        analyzed.where(F.col("reason").isin(*UNEXTRACTABLE))
         .select("line_id", "shard", "reason", "value")
         .dropDuplicates(["line_id"])
     )
 
 
+def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the lines nothing can be extracted from, in a quarantine table.
+
+    The quarantine is stored under the job's folder in the shared workspace
+    (a re-run replaces it, never appends) and the stored rows are returned.
+    """
+    store = workspace.job_folder(spark, "quarantine", data_dir)
+    return stages.resume_stage(
+        spark, store, "corpus", "unextractable", lambda: unextractable_lines(delivered_lines(spark, data_dir))
+    )
+
+
 # --- extraction ---------------------------------------------------------------
 
 
