@@ -52,13 +52,29 @@ def slot_word_totals(distinct_obs: DataFrame, by: tuple[str, ...] = ()) -> DataF
     return distinct_obs.groupBy(*by, "slot", "word").agg(F.sum("n").alias("n_slot_word"))
 
 
-def attach_marginals(
-    observations: DataFrame, distinct_obs: DataFrame | None = None, by: tuple[str, ...] = ()
-) -> DataFrame:
+def collapse(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct observation with ``copies``, how many observations it stands for.
+
+    Repeated observations combine on the map side, so a line text repeated
+    across files shuffles once per task, not once per copy.
+    """
+    return observations.groupBy(*by, *OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def marginals_of_collapsed(collapsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each row of ``collapse`` with its three marginal totals.
+
+    Every total derives from the one collapsed table: copies of an
+    observation share its count, so the slot total over all observations is
+    the sum of ``n * copies``, and the other two sum ``n`` once per row.
+    """
+    slot_sums = collapsed.groupBy(*by, "slot").agg(F.sum(F.col("n") * F.col("copies")).alias("n_slot"))
+    return marginals_of(collapsed.drop("copies"), slot_sums, by)
+
+
+def attach_marginals(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each collapsed observation with its three marginal totals."""
-    if distinct_obs is None:
-        distinct_obs = distinct_observations(observations, by)
-    return marginals_of(distinct_obs, slot_totals(observations, by), by)
+    return marginals_of_collapsed(collapse(observations, by), by)
 
 
 def marginals_of(distinct_obs: DataFrame, slot_sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -93,6 +109,11 @@ def corpus_weights(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     return triple_weights(record_weights(attach_marginals(observations, by=by), by), by)
 
 
+def weights_of_collapsed(collapsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The additive (path, slot, word, weight) table from a ``collapse`` result."""
+    return triple_weights(record_weights(marginals_of_collapsed(collapsed, by), by), by)
+
+
 def side_of_slot(slot):
     """Side X for a slot label starting with N, else Y (whatever the true role)."""
     return F.when(slot.startswith("N"), F.lit("X")).otherwise(F.lit("Y"))
@@ -126,7 +147,16 @@ def pmi_weights(observations: DataFrame) -> DataFrame:
     Counts are summed over all observations (no collapsing), with the true
     role of the filler in place of the slot label.
     """
-    triples = observations.groupBy("path", F.col("role").alias("side"), "word").agg(F.sum("n").alias("n_prw"))
+    return pmi_of_triples(role_triples(observations))
+
+
+def role_triples(observations: DataFrame) -> DataFrame:
+    """N(p,r,w): counts summed per path, true role (as side) and word."""
+    return observations.groupBy("path", F.col("role").alias("side"), "word").agg(F.sum("n").alias("n_prw"))
+
+
+def pmi_of_triples(triples: DataFrame) -> DataFrame:
+    """PMI weights, clamped at 0, from ``role_triples``."""
     by_path = triples.groupBy("path", "side").agg(F.sum("n_prw").alias("n_pr"))
     by_word = triples.groupBy("side", "word").agg(F.sum("n_prw").alias("n_rw"))
     by_role = triples.groupBy("side").agg(F.sum("n_prw").alias("n_r"))

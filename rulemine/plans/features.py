@@ -19,12 +19,31 @@ ADDITIVE = "additive"
 PMI = "pmi"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    The corpus extraction is the costly part of every weight; the grouped
+    tables below feed several totals that are joined back, and Spark does not
+    reuse such branches, so each would parse and walk the corpus again.
+    Storing the grouped table once makes the extraction run once, and cuts
+    the lineage so a lost executor recomputes from the stored table.
+    """
+    workspace.shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def collapsed_of(observations: DataFrame) -> DataFrame:
+    """The stored distinct observations with their copy counts."""
+    return stored(weights.collapse(observations))
+
+
 def features_of(observations: DataFrame, measure: str = ADDITIVE) -> DataFrame:
     """(path, side, word, weight) under the chosen measure."""
     if measure == ADDITIVE:
-        return weights.additive_features(observations)
+        triples = weights.weights_of_collapsed(collapsed_of(observations))
+        return weights.side_features(weights.assign_sides(triples))
     if measure == PMI:
-        return weights.pmi_weights(observations)
+        return weights.pmi_of_triples(stored(weights.role_triples(observations)))
     raise ValueError(f"unknown measure {measure!r}; use {ADDITIVE!r} or {PMI!r}")
 
 
@@ -64,20 +83,24 @@ def slot_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.slot_word_totals(weights.distinct_observations(corpus_observations(spark, data_dir)))
 
 
+def _collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collapsed_of(corpus_observations(spark, data_dir))
+
+
 def attach_marginals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.attach_marginals(corpus_observations(spark, data_dir))
+    return weights.marginals_of_collapsed(_collapsed(spark, data_dir))
 
 
 def record_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.record_weights(weights.attach_marginals(corpus_observations(spark, data_dir)))
+    return weights.record_weights(weights.marginals_of_collapsed(_collapsed(spark, data_dir)))
 
 
 def triple_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.corpus_weights(corpus_observations(spark, data_dir))
+    return weights.weights_of_collapsed(_collapsed(spark, data_dir))
 
 
 def assign_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.assign_sides(weights.corpus_weights(corpus_observations(spark, data_dir)))
+    return weights.assign_sides(weights.weights_of_collapsed(_collapsed(spark, data_dir)))
 
 
 def side_features(spark: SparkSession, data_dir: str) -> DataFrame:
