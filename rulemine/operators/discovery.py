@@ -45,7 +45,18 @@ RANK_DIGITS = 9
 
 
 def _block_count(features: DataFrame, block_rows: int) -> int:
-    return max(1, math.ceil(features.count() / block_rows))
+    """Blocks so that a block pair fits one task and block pairs fill the cluster.
+
+    At least ``block_rows`` per block bounds a task's memory; at least
+    enough blocks that the B (B + 1) / 2 block pairs give every core two
+    tasks keeps a small corpus from running as one task.  Each extra block
+    copies every feature row once more, so the parallelism floor is kept
+    small (B grows with the square root of the cores).
+    """
+    by_size = math.ceil(features.count() / block_rows)
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    by_cores = math.ceil((math.sqrt(1 + 16 * cores) - 1) / 2)
+    return max(1, by_size, by_cores)
 
 
 def _blocked(features: DataFrame, blocks: int) -> DataFrame:
@@ -251,47 +262,111 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 DEFAULT_MAX_PATHS_PER_WORD = 64
 
 
+# Above this many (pair, shared word) combinations the exact search is
+# considered too costly and the capped candidate search takes over.
+DEFAULT_EXACT_BUDGET = 50_000_000
+
+
+def shared_word_cost(features: DataFrame) -> int:
+    """Sum over (side, word) of its path count squared: the exact search's work.
+
+    One small aggregate over the features, one row per distinct word.
+    """
+    degree = features.groupBy("side", "word").agg(F.count(F.lit(1)).alias("_paths"))
+    total = degree.agg(F.sum(F.col("_paths") * F.col("_paths"))).first()[0]
+    return int(total or 0)
+
+
 def approx_similar_paths(
     features: DataFrame,
     k: int = 10,
     max_paths_per_word: int = DEFAULT_MAX_PATHS_PER_WORD,
     rarest_per_path: int = 1,
+    exact_budget: int = DEFAULT_EXACT_BUDGET,
+) -> DataFrame:
+    """Up to k near neighbours per path, every returned score exact.
+
+    When the exact search's work (``shared_word_cost``) is within
+    ``exact_budget`` the exact top k is returned, which misses nothing.
+    Beyond it, the capped candidate search below trades a bounded share of
+    missed neighbours for work that no longer grows with the square of the
+    most common fillers.
+    """
+    if shared_word_cost(features) <= exact_budget:
+        return discover_rules(features, k).select("path", "other", "score")
+    return capped_similar_paths(features, k, max_paths_per_word, rarest_per_path)
+
+
+# Salt buckets for ranking inside groups that may be very large.
+RANK_SALT = 64
+
+
+def top_rows(df: DataFrame, keys: list[str], order: list, n: int, spread: list[str]) -> DataFrame:
+    """The first ``n`` rows of each ``keys`` group in ``order``, ranked in two rounds.
+
+    The first round ranks within (keys, hash of ``spread`` mod RANK_SALT),
+    so a group holding a large share of all rows is sorted in RANK_SALT
+    tasks; the second ranks at most RANK_SALT * n survivors per group.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(RANK_SALT)))
+    local = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    kept = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n).drop("_r", "_salt")
+    final = Window.partitionBy(*keys).orderBy(*order)
+    return kept.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= n).drop("_r")
+
+
+def capped_similar_paths(
+    features: DataFrame,
+    k: int = 10,
+    max_paths_per_word: int = DEFAULT_MAX_PATHS_PER_WORD,
+    rarest_per_path: int = 2,
 ) -> DataFrame:
-    """Up to k near neighbours per path from a cheaper candidate set, scored exactly.
-
-    A pair becomes a candidate when (a) the two paths share a (side, word)
-    held by no more than ``max_paths_per_word`` paths, so each such word
-    proposes a bounded number of pairs, or (b) one path's rarest filler
-    (its ``rarest_per_path`` least shared words) appears in the other path,
-    which keeps paths whose fillers are all common from losing every
-    neighbour while each path proposes only along one word.  The very
-    common fillers never expand into all their pairs.  Candidates are scored
-    exactly on all features, common fillers included, so every returned
-    score equals the exact one; a pair found by neither rule is the bounded
-    loss this search trades for speed.
+    """Up to k near neighbours per path from a bounded candidate set, scored exactly.
+
+    With c = ``max_paths_per_word``, a pair becomes a candidate when
+
+    (a) the two paths share a (side, word) held by at most c paths;
+    (b) both are among the c holders with the largest weight of a more
+        common (side, word): a common word proposes only pairs of the paths
+        it characterises best;
+    (c) one is among those top holders of one of the other path's
+        ``rarest_per_path`` least common words, so a path whose fillers are
+        all common still meets the paths that use those fillers most.
+
+    Each rule proposes at most c pairs per feature row, so candidates grow
+    linearly with the features whatever the fillers' popularity, and no
+    common filler expands into all pairs of its paths.  Candidates are
+    scored exactly on all features, common fillers included, so every
+    returned score equals the exact one; a pair found by no rule is the
+    bounded loss this search trades for speed.
     """
     from rulemine.operators.similarity import nonzero_scores, score_pairs
 
+    c = max_paths_per_word
     degree = features.groupBy("side", "word").agg(F.count(F.lit(1)).alias("_paths"))
-    keyed = features.select("path", "side", "word").join(degree, ["side", "word"])
-    uncommon = keyed.where(F.col("_paths") <= max_paths_per_word)
+    keyed = features.select("path", "side", "word", "weight").join(degree, ["side", "word"])
+    uncommon = keyed.where(F.col("_paths") <= c)
     a = uncommon.select(F.col("path").alias("path1"), "side", "word")
     b = uncommon.select(F.col("path").alias("path2"), "side", "word")
     by_uncommon = a.join(b, ["side", "word"]).where(F.col("path1") < F.col("path2")).select("path1", "path2")
-    rarity = Window.partitionBy("path").orderBy(F.col("_paths").asc(), F.col("side").asc(), F.col("word").asc())
-    rarest = (
-        keyed.where(F.col("_paths") > max_paths_per_word)
-        .withColumn("_rank", F.row_number().over(rarity))
-        .where(F.col("_rank") <= rarest_per_path)
-        .select(F.col("path").alias("_proposer"), "side", "word")
-    )
-    met = rarest.join(features.select(F.col("path").alias("_met"), "side", "word"), ["side", "word"]).where(
+    common = keyed.where(F.col("_paths") > c)
+    holders = top_rows(
+        common, ["side", "word"], [F.col("weight").desc(), F.col("path").asc()], c, ["path"]
+    ).select("path", "side", "word")
+    h1 = holders.select(F.col("path").alias("path1"), "side", "word")
+    h2 = holders.select(F.col("path").alias("path2"), "side", "word")
+    by_holders = h1.join(h2, ["side", "word"]).where(F.col("path1") < F.col("path2")).select("path1", "path2")
+    rarest = top_rows(
+        common, ["path"], [F.col("_paths").asc(), F.col("side").asc(), F.col("word").asc()], rarest_per_path,
+        ["side", "word"],
+    ).select(F.col("path").alias("_proposer"), "side", "word")
+    met = rarest.join(holders.select(F.col("path").alias("_met"), "side", "word"), ["side", "word"]).where(
         F.col("_proposer") != F.col("_met")
     )
     by_rarest = met.select(
         F.least("_proposer", "_met").alias("path1"), F.greatest("_proposer", "_met").alias("path2")
     )
-    candidates = by_uncommon.unionByName(by_rarest).distinct()
+    candidates = by_uncommon.unionByName(by_holders).unionByName(by_rarest).distinct()
     scored = nonzero_scores(score_pairs(candidates, features)).where(F.col("score") > 0)
     both = scored.select(F.col("path1").alias("path"), F.col("path2").alias("other"), "score").unionByName(
         scored.select(F.col("path2").alias("path"), F.col("path1").alias("other"), "score")

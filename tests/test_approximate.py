@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from rulemine.operators import discovery as discovery_ops
 from rulemine.plans import corpus, discovery, features, scoring
 from rulemine.plans.corpus import delivered_lines, instances_of
 from rulemine.sources import tables
@@ -80,3 +81,18 @@ def test_lemma_path_groups_by_brute_force(spark, folder):
             totals[(r.path, surface[r.line_id])] += r.n
     got = {(r.lemma_path, r.path): (r.lines, r.total) for r in scoring.lemma_path_groups(spark, folder).collect()}
     assert got == {key: (expected[key], totals[key]) for key in expected}
+
+
+def test_capped_search_recall(spark, folder):
+    """The capped candidate search alone, as used when exact search is too costly."""
+    stored = features.stored_features(spark, folder)
+    exact = {}
+    for r in discovery_ops.all_pair_scores(stored).collect():
+        exact[(r.path1, r.path2)] = exact[(r.path2, r.path1)] = r.score
+    capped = discovery_ops.capped_similar_paths(stored, 10, max_paths_per_word=16).collect()
+    for r in capped:
+        assert r.score == pytest.approx(exact[(r.path, r.other)], abs=1e-9)
+    top = [(r.path, r.other) for r in discovery_ops.discover_rules(stored, 10).collect()]
+    found = {(r.path, r.other) for r in capped}
+    assert sum(pair in found for pair in top) >= 0.9 * len(top)
+
