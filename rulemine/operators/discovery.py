@@ -20,9 +20,10 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulemine.operators.ranking import top_rows
 from rulemine.operators.weights import side_totals
 
 try:
@@ -193,12 +194,8 @@ def _top_k_block(k: int):
 
 def rank_neighbours(neighbours: DataFrame, k: int) -> DataFrame:
     """Keep each path's k best (path, other, score) rows, ranked 1..k."""
-    order = Window.partitionBy("path").orderBy(F.round("score", RANK_DIGITS).desc(), F.col("other").asc())
-    return (
-        neighbours.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("path", "other", "score", "rank")
-    )
+    order = [F.round("score", RANK_DIGITS).desc(), F.col("other").asc()]
+    return top_rows(neighbours, ["path"], order, k, ["other"], rank="rank").select("path", "other", "score", "rank")
 
 
 def discover_rules(features: DataFrame, k: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -297,24 +294,6 @@ def approx_similar_paths(
     return capped_similar_paths(features, k, max_paths_per_word, rarest_per_path)
 
 
-# Salt buckets for ranking inside groups that may be very large.
-RANK_SALT = 64
-
-
-def top_rows(df: DataFrame, keys: list[str], order: list, n: int, spread: list[str]) -> DataFrame:
-    """The first ``n`` rows of each ``keys`` group in ``order``, ranked in two rounds.
-
-    The first round ranks within (keys, hash of ``spread`` mod RANK_SALT),
-    so a group holding a large share of all rows is sorted in RANK_SALT
-    tasks; the second ranks at most RANK_SALT * n survivors per group.
-    """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(RANK_SALT)))
-    local = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    kept = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n).drop("_r", "_salt")
-    final = Window.partitionBy(*keys).orderBy(*order)
-    return kept.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= n).drop("_r")
-
-
 def capped_similar_paths(
     features: DataFrame,
     k: int = 10,

@@ -1,8 +1,8 @@
 """Lemmatizing the head word and root verb of corpus lines with a lexicon.
 
-The lexicon is a table like any other and is joined, not collected: a small
-one is broadcast by adaptive execution from its measured size, a large one
-is shuffled, and either way the corpus side is never pulled to the driver.
+The lexicon is a table like any other and is joined, not collected: it is
+broadcast when a count shows it small, and shuffled otherwise; either way
+the corpus side is never pulled to the driver.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulemine.functions.fragments import root_position, token_at
+from rulemine.operators.joins import broadcast_if_small
 
 
 def lemma_table(lexicon: DataFrame) -> DataFrame:
@@ -34,6 +35,8 @@ def lemmatize_fragments(fragments: DataFrame, lemmas: DataFrame) -> DataFrame:
     All other tokens, tags, head links, counts and flags are unchanged.
     """
     cols = fragments.columns
+    # Head words are heavily skewed, so the lexicon is broadcast when its size allows.
+    lemmas = broadcast_if_small(lemmas)
     head = lemmas.select(F.col("form").alias("_head_form"), F.col("lemma").alias("_head_lemma"))
     root = lemmas.select(F.col("form").alias("_root_form"), F.col("lemma").alias("_root_lemma"))
     with_root = fragments.withColumns(

@@ -15,9 +15,9 @@ per (path, role, word) from summed counts, clamped at zero.
 
 Every total is a grouped sum with map-side partial aggregation, so a hot
 slot or word collapses to one row per map task before the shuffle.  Totals
-are joined back on their full keys; adaptive execution broadcasts the small
-ones (the slot totals) by their measured size and splits skewed join
-partitions.
+are joined back on their full keys: the slot totals are broadcast after a
+count shows them small, and adaptive execution splits skewed partitions of
+the other two joins.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulemine.operators.joins import broadcast_if_small
+
 OBSERVATION_KEY = ["path", "slot", "word", "n", "x", "y"]
 
 
@@ -69,7 +71,9 @@ def marginals_of_collapsed(collapsed: DataFrame, by: tuple[str, ...] = ()) -> Da
     the sum of ``n * copies``, and the other two sum ``n`` once per row.
     """
     slot_sums = collapsed.groupBy(*by, "slot").agg(F.sum(F.col("n") * F.col("copies")).alias("n_slot"))
-    return marginals_of(collapsed.drop("copies"), slot_sums, by)
+    # A few slot labels hold most observations; joining their totals by
+    # broadcast keeps those labels from landing in one shuffle partition.
+    return marginals_of(collapsed.drop("copies"), broadcast_if_small(slot_sums), by)
 
 
 def attach_marginals(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

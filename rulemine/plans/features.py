@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rulemine.plans import sqltext
 from rulemine.operators import weights
+from rulemine.operators.ranking import top_rows
 from rulemine.plans.corpus import corpus_instances, corpus_observations
 from rulemine.sources import workspace
 
@@ -120,19 +121,17 @@ def pmi_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fillers_of(features: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-weighted words per (path, side); ties by word, byte order."""
-    order = Window.partitionBy("path", "side").orderBy(F.col("weight").desc(), F.col("word").asc())
-    return (
-        features.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("path", "side", F.col("rank").cast("int").alias("rank"), "word", "weight")
+    order = [F.col("weight").desc(), F.col("word").asc()]
+    return top_rows(features, ["path", "side"], order, k, ["word"], rank="rank").select(
+        "path", "side", "rank", "word", "weight"
     )
 
 
 def top_fillers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """What each relation typically connects: its k strongest fillers per side.
 
-    The window is partitioned by (path, side); Spark's window sort spills, and
-    a path's side never holds more rows than the vocabulary.
+    Ranking runs in two rounds (salted, then per path and side), so a very
+    common path is never sorted whole in one task.
     """
     return top_fillers_of(corpus_features(spark, data_dir), k)
 

@@ -19,7 +19,6 @@ from rulemine.functions.fragments import TOKENS
 from rulemine.operators import extraction, similarity, weights
 from rulemine.plans import sqltext
 from rulemine.plans.corpus import analyzed_of, delivered_lines, observations_of
-from rulemine.plans.features import features_of
 from rulemine.plans.scoring import labelled_scores, listed_pairs
 from rulemine.sources import exports, stages, tables, workspace
 from rulemine.sources import pairs as pair_sources
