@@ -69,8 +69,8 @@ def fence(df: DataFrame) -> DataFrame:
 
 
 def strip_one_cr(value: Column) -> Column:
-    """Drop one trailing carriage return, if present."""
-    return F.regexp_replace(value, "\\r\\z", "")
+    """Drop one trailing carriage return, if present (no regex over the line)."""
+    return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
 def parse_line(value: Column) -> Column:
@@ -81,7 +81,9 @@ def parse_line(value: Column) -> Column:
     '/' from the left into word, pos, dep and head (an int only when the piece
     is all digits).  The count is a bigint only when it is all digits.
     """
-    fields = F.split(strip_one_cr(value), "\t", -1)
+    # Only the first three fields are read; the year fields stay in one
+    # unsplit remainder, which keeps long lines cheap.
+    fields = F.split(strip_one_cr(value), "\t", 4)
     fragment = F.regexp_replace(F.get(fields, 1), "\\s+\\z", "")
     pieces = F.transform(F.split(fragment, " ", -1), lambda t: F.split(t, "/", -1))
     tokens = F.transform(

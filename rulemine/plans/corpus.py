@@ -32,7 +32,7 @@ def delivered_lines(spark: SparkSession, data_dir: str, inputs: Iterable[str] |
     wanted = used_inputs(inputs)
     if wanted is not None:
         lines = lines.where(F.col("shard").isin(wanted))
-    return lines
+    return tables.spread(lines)
 
 
 def fragments_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

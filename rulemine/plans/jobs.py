@@ -78,7 +78,7 @@ def read_landed(spark: SparkSession, store: str) -> DataFrame:
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the corpus once per line_id: typed fragments plus a quarantine with reasons."""
     store = workspace.job_folder(spark, "landing", data_dir)
-    lines = tables.fragment_lines(spark, data_dir)
+    lines = tables.spread(tables.fragment_lines(spark, data_dir))
     batch = "ingest-" + hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:8]
     return land_lines(spark, store, lines, batch)
 

@@ -79,3 +79,17 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt round-robin over the cluster's cores when the input has fewer splits.
+
+    A small table stored as one or two Parquet row groups is read by as many
+    tasks, which would leave the per-line parsing on one or two cores.  A
+    large input already has more splits than cores and is returned as it is,
+    with no shuffle.  The check reads only the plan, not the data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
