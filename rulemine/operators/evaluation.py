@@ -70,10 +70,11 @@ def precision_recall_curve(units: DataFrame) -> DataFrame:
     score down give the counts at or above each threshold.
     """
     scored = labelled_units(units)
+    # The two list sizes are scalars: one aggregate row, used as literals.
     totals = scored.agg(
         F.count_if(F.col("label") == "positive").alias("n_pos"),
         F.count_if(F.col("label") != "positive").alias("n_neg"),
-    )
+    ).first()
     per_score = (
         scored.groupBy("score")
         .agg(
@@ -82,15 +83,10 @@ def precision_recall_curve(units: DataFrame) -> DataFrame:
         )
     )
     running = with_running_totals(per_score, [F.col("score").desc()], ["pos", "neg"])
-    # totals is one row, joined on a constant key so the plan stays an equi-join.
-    at = running.where(F.col("score") > 0).withColumn("_one", F.lit(1)).join(
-        F.broadcast(totals.withColumn("_one", F.lit(1))), "_one"
-    )
+    at = running.where(F.col("score") > 0)
     tp, fp = F.col("pos_cum"), F.col("neg_cum")
-    return at.select(
-        F.col("score").alias("threshold"),
-        *_metrics(tp, fp, F.col("n_pos") - tp, F.col("n_neg") - fp),
-    )
+    n_pos, n_neg = F.lit(totals["n_pos"]).cast("bigint"), F.lit(totals["n_neg"]).cast("bigint")
+    return at.select(F.col("score").alias("threshold"), *_metrics(tp, fp, n_pos - tp, n_neg - fp))
 
 
 def best_threshold(curve: DataFrame) -> DataFrame:
