@@ -142,7 +142,7 @@ def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     The quarantine is stored under the job's folder in the shared workspace
     (a re-run replaces it, never appends) and the stored rows are returned.
     """
-    store = workspace.job_folder(spark, "quarantine", data_dir)
+    store = workspace.job_folder(spark, "quarantine", data_dir, ("fragment_lines",))
     return stages.resume_stage(
         spark, store, "corpus", "unextractable", lambda: unextractable_lines(delivered_lines(spark, data_dir))
     )

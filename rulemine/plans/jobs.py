@@ -96,7 +96,7 @@ def corpus_stages(
     rows) and ``weights``.  Raises when accepted plus rejected lines differ
     from the input lines.
     """
-    root = root or workspace.job_folder(spark, "runs", data_dir)
+    root = root or workspace.job_folder(spark, "runs", data_dir, ("fragment_lines",))
     stamp = run_stamp(inputs)
 
     def outcomes() -> DataFrame:
@@ -173,13 +173,13 @@ def ingest_pair_lists(spark: SparkSession, data_dir: str, store: str) -> DataFra
 
 def pair_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both pair lists as normalized, labelled pairs; non-pair lines quarantined."""
-    store = workspace.job_folder(spark, "pairs", data_dir)
+    store = workspace.job_folder(spark, "pairs", data_dir, ("fragment_lines", "pair_lists"))
     return ingest_pair_lists(spark, data_dir, store)
 
 
 def pair_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring half of a run: non-zero scores of both lists, one file per list."""
-    store = workspace.job_folder(spark, "pairs", data_dir)
+    store = workspace.job_folder(spark, "pairs", data_dir, ("fragment_lines", "pair_lists"))
     pairs = ingest_pair_lists(spark, data_dir, store)
     features = stored_features(spark, data_dir)
 
@@ -214,7 +214,7 @@ def stage_roundtrip(spark: SparkSession, data_dir: str, run_id: str = "roundtrip
 
     The second write replaces the first for readers; nothing is appended.
     """
-    root = workspace.job_folder(spark, "stages", data_dir)
+    root = workspace.job_folder(spark, "stages", data_dir, ("fragment_lines",))
     lines = delivered_lines(spark, data_dir)
     instances = extraction.path_instances(analyzed_of(lines)).dropDuplicates(["line_id"])
     stages.save_stage(instances, root, run_id, "instances")
@@ -267,7 +267,9 @@ def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by run_id (a folder per run), listed files without lines are
     recorded, and each run's scores are written as one byte-ordered file.
     """
-    root = workspace.job_folder(spark, "run_requests", data_dir)
+    root = workspace.job_folder(
+        spark, "run_requests", data_dir, ("fragment_lines", "pair_lists", "run_requests")
+    )
     requests = tables.run_requests(spark, data_dir)
     inputs = run_inputs(requests)
     by = ("run_id",)
@@ -431,7 +433,7 @@ SCORES_SCHEMA_COLUMNS = ["label", "path1", "path2", "sim_x", "sim_y", "score"]
 
 def score_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a score table current as pair-list files arrive, one file at a time."""
-    store = workspace.job_folder(spark, "pair_scores_incremental", data_dir)
+    store = workspace.job_folder(spark, "pair_scores_incremental", data_dir, ("fragment_lines",))
     features = stored_features(spark, data_dir)
     pair_lines = tables.pair_lists(spark, data_dir)
     names = sorted(r.list_name for r in pair_lines.select("list_name").distinct().collect())

@@ -56,14 +56,43 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths``: names, sizes and modification times.
+
+    Only the file listing is read, never the data, so a changed or added
+    input file changes the digest at the cost of one metadata listing.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        digest.update(path.encode("utf-8"))
+        if not fs.exists(hpath):
+            digest.update(b"\0missing")
+            continue
+        entries = []
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}\t{status.getLen()}\t{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:12]
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str, tables: tuple[str, ...] = ()) -> str:
     """Stable folder for one job over one input folder, under the shared root.
 
     The input folder's name and the code's fingerprint are hashed in, so
     re-running a job on the same input with the same code finds its earlier
     state, while a different input or a changed job never mixes with it.
+    A snapshot job names the ``tables`` it reads, whose file listings are
+    hashed in too: new or rewritten input files then start a fresh run
+    instead of resuming stages computed from the old files.  Incremental
+    jobs name none, since absorbing new files into their store is their
+    purpose.
     """
-    key = f"{data_dir.rstrip('/')}\n{CODE_FINGERPRINT}"
+    listing = input_fingerprint(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]) if tables else ""
+    key = f"{data_dir.rstrip('/')}\n{CODE_FINGERPRINT}\n{listing}"
     tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/{tag}"
 

@@ -85,7 +85,7 @@ def test_stream_landing_survives_restart(spark, folder):
 
 def test_quarantine_is_stored(spark, folder):
     quarantined = corpus.drop_malformed(spark, folder)
-    store = workspace.job_folder(spark, "quarantine", folder)
+    store = workspace.job_folder(spark, "quarantine", folder, ("fragment_lines",))
     assert stages.stage_done(spark, store, "corpus", "unextractable")
     assert set(r.reason for r in quarantined.collect()) <= {"malformed", "broken_chain", "preposition_filler"}
 
@@ -100,3 +100,16 @@ def test_score_file_is_one_ordered_file(spark, folder, tmp_path):
     keys = [(r.path2 + "@" + r.path1).encode("utf-8") for r in back]
     assert keys == sorted(keys)
     assert {(r.path1, r.path2, r.score) for r in back} == {(r.path1, r.path2, r.score) for r in scores.collect()}
+
+
+def test_snapshot_folder_follows_input_files(spark, tmp_path):
+    data = tmp_path / "tables"
+    table = data / "fragment_lines.parquet"
+    table.mkdir(parents=True)
+    (table / "part-0.parquet").write_bytes(b"first")
+    before = workspace.job_folder(spark, "runs", str(data), ("fragment_lines",))
+    assert workspace.job_folder(spark, "runs", str(data), ("fragment_lines",)) == before
+    (table / "part-1.parquet").write_bytes(b"second")
+    assert workspace.job_folder(spark, "runs", str(data), ("fragment_lines",)) != before
+    assert workspace.job_folder(spark, "landing", str(data)) == workspace.job_folder(spark, "landing", str(data))
+
