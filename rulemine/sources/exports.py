@@ -41,7 +41,7 @@ def read_score_file(spark: SparkSession, folder: str) -> DataFrame:
     line_no follows file order; the patterns split at the first ' Y X '.
     """
     latest = workspace.latest_version(spark, folder)
-    raw = spark.read.schema(TEXT_LINE).text(latest).withColumn("_file_order", F.monotonically_increasing_id())
+    raw = spark.read.schema(TEXT_LINE).option("lineSep", "\n").text(latest).withColumn("_file_order", F.monotonically_increasing_id())
     numbered = with_positions(raw, [F.col("_file_order")], "line_no")
     split = numbered.select(
         "line_no",
@@ -74,7 +74,7 @@ def read_weights_file(spark: SparkSession, folder: str) -> DataFrame:
     comma, since paths and words never hold one.
     """
     latest = workspace.latest_version(spark, folder)
-    raw = spark.read.schema(TEXT_LINE).text(latest)
+    raw = spark.read.schema(TEXT_LINE).option("lineSep", "\n").text(latest)
     weight = F.substring_index(F.col("value"), "\t", -1)
     keyed = raw.select(
         F.col("value").substr(F.lit(1), F.length("value") - F.length(weight) - 1).alias("_key"),

@@ -76,10 +76,13 @@ def read_pair_text(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     """Read one pair-list text file with an explicit schema as pair_lists rows.
 
     Text files carry no line identity; pair_id is assigned from the line's
-    position in the read, which is stable for one read of one file.
+    position in the read, which is stable for one read of one file.  Lines
+    end at a newline only, so a carriage return before it stays in the
+    value, as the pair-line parser expects.
     """
     return (
         spark.read.schema(TEXT_LINE)
+        .option("lineSep", "\n")
         .text(path)
         .select(F.monotonically_increasing_id().alias("pair_id"), F.lit(list_name).alias("list_name"), "value")
     )
