@@ -388,15 +388,14 @@ def merge_corpus_files(spark: SparkSession, store: str, lines: DataFrame) -> str
 
 
 def weights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a weights table current by merging corpus files one at a time.
+    """Keep a weights table current by merging the corpus files not merged yet.
 
-    Files are merged in name order; merging one again changes nothing.
+    All files that arrived since the last merge are merged together, so a
+    call costs one parse of the new lines and one re-weighting, however many
+    files arrived; a call with nothing new changes nothing.
     """
     store = workspace.job_folder(spark, "weights_merge", data_dir)
-    lines = tables.fragment_lines(spark, data_dir)
-    shards = sorted(r.shard for r in lines.select("shard").distinct().collect())
-    for shard in shards:
-        merge_corpus_files(spark, store, lines.where(F.col("shard") == shard))
+    merge_corpus_files(spark, store, tables.spread(tables.fragment_lines(spark, data_dir)))
     snap = latest_snapshot(spark, store)
     return spark.read.parquet(f"{snap}/weights").select("path", "slot", "word", "weight")
 

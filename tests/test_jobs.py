@@ -113,3 +113,17 @@ def test_snapshot_folder_follows_input_files(spark, tmp_path):
     assert workspace.job_folder(spark, "runs", str(data), ("fragment_lines",)) != before
     assert workspace.job_folder(spark, "landing", str(data)) == workspace.job_folder(spark, "landing", str(data))
 
+
+def test_merging_file_by_file_gives_the_batch_weights(spark, folder, tmp_path):
+    store = str(tmp_path / "merge-store")
+    lines = tables.fragment_lines(spark, folder)
+    shards = sorted(r.shard for r in lines.select("shard").distinct().collect())
+    for shard in reversed(shards):
+        jobs.merge_corpus_files(spark, store, lines.where(F.col("shard") == shard))
+    first = jobs.merge_corpus_files(spark, store, lines.where(F.col("shard") == shards[0]))
+    assert first == jobs.latest_snapshot(spark, store)
+    merged = {(r.path, r.slot, r.word): r.weight for r in spark.read.parquet(f"{first}/weights").collect()}
+    expected = {(r.path, r.slot, r.word): r.weight for r in jobs.corpus_weights_job(spark, folder).collect()}
+    assert set(merged) == set(expected)
+    assert all(math.isclose(merged[k], expected[k], rel_tol=1e-12, abs_tol=1e-12) for k in expected)
+
