@@ -96,3 +96,14 @@ def test_capped_search_recall(spark, folder):
     found = {(r.path, r.other) for r in capped}
     assert sum(pair in found for pair in top) >= 0.9 * len(top)
 
+
+def test_filler_counts_with_repeated_words(spark):
+    rows = [("X a Y", "X", f"w{i % 7}") for i in range(50)]
+    rows += [("X b Y", "Y", f"v{i}") for i in range(400)] * 2
+    counted = {
+        (r.path, r.side): r.est_words
+        for r in features.approx_filler_counts_of(spark.createDataFrame(rows, "path string, side string, word string")).collect()
+    }
+    assert counted[("X a Y", "X")] == 7
+    assert abs(counted[("X b Y", "Y")] - 400) <= 0.05 * 400
+
