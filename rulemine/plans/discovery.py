@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rulemine.operators import discovery
 from rulemine.plans import sqltext
 from rulemine.plans.features import stored_features
+from rulemine.plans.scoring import labelled_scores, listed_pairs
 
 
 def all_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,31 @@ def approx_similar_paths(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return discovery.approx_similar_paths(stored_features(spark, data_dir), k)
 
 
+def neighbour_agreement(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Whether list-free discovery recovers the labelled pairs.
+
+    One row per distinct listed (label, path1, path2), self-pairs excluded:
+    the pair's score (null when undefined) and the rank of each pattern
+    among the other's k nearest paths (null when it is not among them).
+    Positive pairs found as mutual neighbours confirm the discovery; negative
+    pairs found there point at fillers that do not separate meanings.
+    """
+    features = stored_features(spark, data_dir)
+    scored = labelled_scores(listed_pairs(spark, data_dir), features)
+    neighbours = discovery.discover_rules(features, k)
+    forward = neighbours.select(
+        F.col("path").alias("path1"), F.col("other").alias("path2"), F.col("rank").alias("rank_1to2")
+    )
+    backward = neighbours.select(
+        F.col("other").alias("path1"), F.col("path").alias("path2"), F.col("rank").alias("rank_2to1")
+    )
+    return (
+        scored.join(forward, ["path1", "path2"], "left")
+        .join(backward, ["path1", "path2"], "left")
+        .select("label", "path1", "path2", "score", "rank_1to2", "rank_2to1")
+    )
+
+
 def rule_components(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Clusters of mutual paraphrases: components of the graph of scores >= threshold."""
     features = stored_features(spark, data_dir)
@@ -46,7 +72,7 @@ def rule_components(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 # --- the same results as plain SQL (see plans.sqltext) -------------------------
 
-_ALL_PAIRS = sqltext.CORPUS + sqltext.WEIGHTS + """, candidates AS (
+_ALL_PAIRS_TAIL = """, candidates AS (
     SELECT DISTINCT f1.path AS path1, f2.path AS path2
     FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path
 ), candidate_sims AS (
@@ -66,12 +92,26 @@ _ALL_PAIRS = sqltext.CORPUS + sqltext.WEIGHTS + """, candidates AS (
     FROM candidate_sims WHERE sim_x * sim_y > 0
 )
 """
+_ALL_PAIRS = sqltext.CORPUS + sqltext.WEIGHTS + _ALL_PAIRS_TAIL
 ALL_PAIR_SCORES_SQL = _ALL_PAIRS + "SELECT path1, path2, sim_x, sim_y, score FROM graph"
-DISCOVER_RULES_SQL = _ALL_PAIRS + """SELECT path, other, score, rank FROM (
+_RANKED = """SELECT path, other, score, rank FROM (
     SELECT path, other, score,
            CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, other) AS INTEGER) AS rank
     FROM (SELECT path1 AS path, path2 AS other, score FROM graph UNION ALL SELECT path2, path1, score FROM graph))
 WHERE rank <= 10"""
+DISCOVER_RULES_SQL = _ALL_PAIRS + _RANKED
+NEIGHBOUR_AGREEMENT_SQL = (
+    sqltext.CORPUS
+    + sqltext.WEIGHTS
+    + sqltext.PAIRS
+    + _ALL_PAIRS_TAIL
+    + f""", ranked AS ({_RANKED})
+SELECT l.label, l.path1, l.path2, s.score, r1.rank AS rank_1to2, r2.rank AS rank_2to1
+FROM labelled l
+JOIN scored s ON s.path1 = l.path1 AND s.path2 = l.path2
+LEFT JOIN ranked r1 ON r1.path = l.path1 AND r1.other = l.path2
+LEFT JOIN ranked r2 ON r2.path = l.path2 AND r2.other = l.path1"""
+)
 RULE_COMPONENTS_SQL = sqltext.CORPUS + sqltext.WEIGHTS + """, candidates AS (
     SELECT DISTINCT f1.path AS path1, f2.path AS path2
     FROM features f1 JOIN features f2 ON f2.side = f1.side AND f2.word = f1.word AND f1.path < f2.path

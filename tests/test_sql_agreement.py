@@ -64,6 +64,7 @@ CASES = [
     (discovery.all_pair_scores, discovery.ALL_PAIR_SCORES_SQL),
     (discovery.discover_rules, discovery.DISCOVER_RULES_SQL),
     (discovery.rule_components, discovery.RULE_COMPONENTS_SQL),
+    (discovery.neighbour_agreement, discovery.NEIGHBOUR_AGREEMENT_SQL),
     (jobs.run_input_files, jobs.RUN_INPUT_FILES_SQL),
     (jobs.path_vectors_job, jobs.PATH_VECTORS_JOB_SQL),
 ]
