@@ -130,3 +130,17 @@ def test_large_counts_do_not_wrap(spark):
     totals = {r.slot: r.n_slot for r in weights.slot_totals(extraction.slot_observations(inst)).collect()}
     assert totals["N:nsubj:V"] == 4_000_000_000
     assert F is not None
+
+
+def test_pairs_listed_both_ways_score_identically(spark, data_root):
+    """Each unordered pair is scored once, so both listed directions carry the same bits."""
+    import os
+
+    from rulemine.plans import scoring
+
+    rows = scoring.path_similarity(spark, os.path.join(data_root, "sf0.01")).collect()
+    values = {(r.path1, r.path2): (r.sim_x, r.sim_y, r.score) for r in rows}
+    mirrored = [(a, b) for (a, b) in values if (b, a) in values]
+    assert mirrored
+    for a, b in mirrored:
+        assert repr(values[(a, b)]) == repr(values[(b, a)])
