@@ -220,27 +220,37 @@ def _can_link(size: Column, place: Column, other_size: Column, other_place: Colu
     return (4 * F.least(size, other_size) >= 3 * F.greatest(size, other_size)) & (7 * most >= 3 * (size + other_size))
 
 
-def _shingles_of(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """(set_key, shingles) of the documents in ``members`` (doc_id, set_key)."""
+def _member_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """(set_key, text) of the documents in ``members`` (doc_id, set_key)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch))
-            arrays = pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
-            keys = pa.array(map(_set_key, sets), pa.int64())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "set_key": keys, "shingles": arrays})
+            yield batch.append_column("set_key", pa.array(map(_set_key, _sets(batch)), pa.int64()))
 
-    found = texts_of(documents, members).mapInArrow(run, "doc_id bigint, set_key bigint, shingles array<bigint>")
-    return found.join(members, ["doc_id", "set_key"], "left_semi").select("set_key", "shingles").dropDuplicates(["set_key"])
+    keyed = texts_of(documents, members).mapInArrow(run, "doc_id bigint, text string, set_key bigint")
+    return keyed.join(members, ["doc_id", "set_key"]).dropDuplicates(["doc_id", "set_key"]).select("set_key", "text")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets have a similarity of at least 75%."""
-    with_a = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("own"))
-    with_b = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("other"))
-    shared = F.size(F.array_intersect("own", "other"))
-    enough = 7 * shared >= 3 * (F.size("own") + F.size("other"))
-    return pairs.join(with_b, "b").join(with_a, "a").filter(enough).select("a", "b")
+def _verified(documents: DataFrame, docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets have a similarity of at least 75%.
+
+    Texts are joined to the pairs and not their shingles, which take up three
+    times as much room.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (_sets(batch.select([name]).rename_columns(["text"])) for name in ("own", "other"))
+            enough = [7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)) for x, y in zip(own, other)]
+            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
+
+    pairs = stored(pairs.distinct(), "jaccard-join")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    members = docs.select("set_key", known_id()).join(named, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = stored(_member_texts(documents, stored(members, "jaccard-join")), "jaccard-join")
+    with_b = pairs.join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("other")), "b")
+    both = with_b.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("own")), "a")
+    return both.select("a", "b", "own", "other").mapInArrow(run, "a bigint, b bigint")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -267,9 +277,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     meets = _can_link(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))
     first = scanned.filter((F.col("set_key") != F.col("hub")) & meets).select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
 
-    members = docs.select("set_key", known_id()).join(scanned.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_shingles_of(documents, members), "jaccard-join")
-    links = stored(_verified(first.distinct(), sets).unionByName(same_subset.distinct()), "jaccard-join")
+    links = stored(_verified(documents, docs, first).unionByName(same_subset.distinct()), "jaccard-join")
     groups = stored(connected_components(links), "jaccard-join")
 
     grouped = scanned.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
@@ -281,7 +289,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     second = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart).select(
         F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")
     )
-    more = stored(_verified(second.distinct(), sets), "jaccard-join")
+    more = stored(_verified(documents, docs, second), "jaccard-join")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "jaccard-join")
 
