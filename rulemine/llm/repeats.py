@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulemine.llm.texts import known_id, mix, prefix_sums, read_documents, span_hashes, stored, texts_of, utf8_values
+from rulemine.llm.texts import keep_likely, known_id, mix, prefix_sums, read_documents, slices, span_hashes, stored, texts_of, utf8_values
 
 LENGTH = 400
 GRAM = 160
 #: Offsets that the runs of each refinement step cover; the last must be 1.
-STEPS = (16, 1)
+STEPS = (16, 4, 1)
 
 _RUN = ["doc_id", "text_hash", "start", "strings", "anchor", "offset", "content"]
 _RUN_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
@@ -81,7 +81,7 @@ def _batch(rows: list[tuple[int, int, list[np.ndarray]]]) -> pa.RecordBatch:
 
 def _text_runs(documents: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, hashes = batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist()
             found = zip(ids, hashes, utf8_values(batch.column("text")))
             yield _batch([(doc, key, _runs(data, length, gram)) for doc, key, data in found if len(data) >= length])
@@ -92,19 +92,20 @@ def _text_runs(documents: DataFrame, length: int, gram: int) -> DataFrame:
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(repeated, open): runs that occur again as a whole, and runs to refine.
 
-    Buckets are counted before rows move, so a content that fills a third of the
-    table adds one row a task to its bucket.  Of each content in a bucket that
-    holds several, the first run is refined; for a content that occurs again this
-    only serves as a witness for the others.
+    Contents are counted before rows move, so one that fills a third of the table
+    adds one row a task.  Of each content in a bucket that holds several, one run
+    is refined; for a content that occurs again it only serves as a witness for
+    the others.
     """
     runs = stored(runs, "repeats")
-    bucket = ["anchor", "offset", "strings", "content"]
-    first = F.min(F.struct("doc_id", "text_hash", "start")).alias("first")
-    contents = stored(runs.groupBy(*bucket).agg(F.count("*").alias("times"), first), "repeats")
-    shared = contents.groupBy("anchor").agg(F.count("*").alias("contents")).filter("contents > 1").select("anchor")
-    unsettled = contents.join(stored(shared, "repeats"), "anchor", "left_semi").select("first.*", "strings", "anchor", "offset", "content")
-    again = stored(contents.filter("times > 1").select(*bucket), "repeats")
-    return runs.join(again, bucket, "left_semi").select("doc_id", "text_hash", "start", "strings"), unsettled
+    buckets = runs.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor")
+    runs = stored(keep_likely(runs, "anchor", stored(buckets, "repeats")), "repeats")
+    # Equal content has an equal anchor at an equal offset; any one of its runs will do.
+    others = [F.first(name).alias(name) for name in runs.columns if name != "content"]
+    contents = stored(runs.groupBy("content").agg(F.count("*").alias("times"), *others), "repeats")
+    several = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents")).filter("contents > 1").select("anchor"), "repeats")
+    again = stored(contents.filter("times > 1").select("content"), "repeats")
+    return runs.join(again, "content", "left_semi").select("doc_id", "text_hash", "start", "strings"), contents.join(several, "anchor", "left_semi")
 
 
 def _contexts(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -123,7 +124,7 @@ def _cut(contexts: DataFrame, length: int, step: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "text_hash", "start", "strings", "anchor", "offset", "bytes"]
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, key, start, strings, anchor, offset, data in zip(*(batch.column(name).to_pylist() for name in names)):
                 # offset is that of the last string; the string at place i has offset + strings - 1 - i.
@@ -188,7 +189,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = utf8_values(batch.column("text"))
         all_spans, kept = [], []
         for data, covered in zip(texts, batch.column("_covered").to_pylist()):
