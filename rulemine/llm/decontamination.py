@@ -16,7 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rulemine.llm.texts import read_documents
+from rulemine.llm.texts import read_documents, slices
 
 EDIT_SHARE = 0.05
 #: Items are searched in blocks of at most this many characters, which bounds the automaton.
@@ -129,7 +129,7 @@ def _find_block(documents: DataFrame, block: list[tuple[int, str]], edit_share:
         for piece, places in owners.items():
             automaton.add_word(piece, (len(piece), places))
         automaton.make_automaton()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 text = normalized(text)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rulemine.llm.texts import shingle_set, utf8_values, word_hashes
+from rulemine.llm.texts import shingle_set, slices, utf8_values, word_hashes
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -48,7 +48,7 @@ def add_fingerprints(
         return (shingle_set(word_hashes(data), shingle_words)[:k] ^ _SHIFT).view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = {field.name: batch.column(field.name) for field in kept}
             for source, name in texts.items():
                 rows = [sketch(data) for data in utf8_values(batch.column(source))]

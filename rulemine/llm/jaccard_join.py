@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulemine.llm.components import connected_components
-from rulemine.llm.texts import known_id, mix, read_documents, shingle_set, stored, texts_of, utf8_values, word_hashes
+from rulemine.llm.texts import known_id, mix, read_documents, shingle_set, slices, stored, texts_of, utf8_values, word_hashes
 
 SHINGLE_WORDS = 5
 #: Shingles whose frequency is told apart when choosing the rarest; rarer ones count as equal.
@@ -103,7 +103,7 @@ def _describe(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = CommonShingles(COMMON_SHINGLES), set()
-        for batch in batches:
+        for batch in slices(batches):
             sizes, keys = [], []
             for shingles in _sets(batch):
                 sizes.append(len(shingles))
@@ -144,7 +144,7 @@ def _entries(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], small:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = shared.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             parts: list[tuple[np.ndarray, int, int, np.ndarray, np.ndarray]] = []
             for shingles in _sets(batch):
                 size, key = len(shingles), _set_key(shingles)
@@ -224,7 +224,7 @@ def _member_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     """(set_key, text) of the documents in ``members`` (doc_id, set_key)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.append_column("set_key", pa.array(map(_set_key, _sets(batch)), pa.int64()))
 
     keyed = texts_of(documents, members).mapInArrow(run, "doc_id bigint, text string, set_key bigint")
@@ -239,7 +239,7 @@ def _verified(documents: DataFrame, docs: DataFrame, pairs: DataFrame) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             own, other = (_sets(batch.select([name]).rename_columns(["text"])) for name in ("own", "other"))
             enough = [7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)) for x, y in zip(own, other)]
             yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))

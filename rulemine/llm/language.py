@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulemine.llm.texts import read_documents, utf8_values
+from rulemine.llm.texts import read_documents, slices, utf8_values
 
 UNDETERMINED = "und"
 SAMPLES_PER_LANGUAGE = 800
@@ -42,7 +42,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(FEATURES + 1, dtype=np.int64)  # the last entry counts rows
-        for batch in batches:
+        for batch in slices(batches):
             for data in utf8_values(batch.column("text")):
                 held[gram_counts(data)[0]] += 1
             held[-1] += batch.num_rows
@@ -121,7 +121,7 @@ def train(
     chosen = labelled.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= samples_per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [gram_counts(data) for data in utf8_values(batch.column("text"))]
             slots = pa.array([row[0] for row in found], pa.list_(pa.int64()))
             counts = pa.array([row[1] for row in found], pa.list_(pa.int64()))
@@ -167,7 +167,7 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = [], []
             for data in utf8_values(batch.column("text")):
                 if not fitted.languages or not _LETTER.search(data.decode()):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulemine.llm.texts import read_documents, stored
+from rulemine.llm.texts import read_documents, slices, stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Prefix of the kind of a span found by context, such as likely_card.
@@ -102,7 +102,7 @@ def scan(documents: DataFrame, context_words: int = 2, least_digits: int = 5) ->
     """Format finds and pattern uses of every document, without its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             spans, uses = [], []
             for text in batch.column("text").to_pylist():
                 found = by_format(text)

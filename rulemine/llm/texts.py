@@ -18,8 +18,8 @@ from rulemine.sources import workspace
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-#: Bits that tell hashed document ids apart: a megabyte, whatever the number of ids.
-ID_BITS = 1 << 23
+#: Bits that tell hashed keys apart: four megabytes, whatever the number of keys.
+KEY_BITS = 1 << 25
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -53,27 +53,42 @@ def known_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc_id")
 
 
-def texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """(doc_id, text) of documents whose id is in ``members``, and of a few others.
+def keep_likely(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, and a few others; neither may hold nulls.
 
-    Use it before a join with a table that holds few of many documents: a bit
-    per hashed id keeps the texts of most others from being moved.  Null ids
-    come as the lowest number.
+    Use it before a join with a table that holds few of many keys: a bit per
+    hashed key keeps most other rows from being moved.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    marks = members.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-    flags = np.zeros(ID_BITS >> 3, np.uint8)
+    bit = F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+    marks = keys.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    flags = np.zeros(KEY_BITS >> 3, np.uint8)
     for mark in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect():
         own = np.frombuffer(mark["bits"], np.uint8)
         flags[(mark["bucket"] - 1) * len(own) :][: len(own)] = own
-    shared = documents.sparkSession.sparkContext.broadcast(flags)
+    shared, columns = df.sparkSession.sparkContext.broadcast(flags), df.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value, bitorder="little").astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(wanted[batch.column("bit").to_numpy()])).select(["doc_id", "text"])
+        for batch in slices(batches, 4000):
+            bits = batch.column("_bit").to_numpy()
+            wanted = shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(wanted.astype(bool))).select(columns)
+
+    return df.withColumn("_bit", bit).mapInArrow(keep, df.schema)
+
+
+def texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """(doc_id, text) of documents whose id is in ``members``, and of a few others.
+
+    Null ids come as the lowest number.
+    """
+    return keep_likely(documents.select(known_id(), "text"), "doc_id", members)
+
 
-    return documents.select(known_id(), "text").withColumn("bit", bit).mapInArrow(keep, "doc_id bigint, text string")
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that copies of long texts stay few."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
