@@ -123,19 +123,25 @@ def _cut(contexts: DataFrame, length: int, step: int) -> DataFrame:
     """Runs cut where the offset to the anchor is a multiple of ``step``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "start", "strings", "anchor", "offset", "bytes"]
-        for batch in slices(batches):
-            rows = []
-            for doc, key, start, strings, anchor, offset, data in zip(*(batch.column(name).to_pylist() for name in names)):
-                # offset is that of the last string; the string at place i has offset + strings - 1 - i.
-                offsets = offset + strings - 1 - np.arange(strings)
-                starts = np.flatnonzero(np.diff(offsets // step, prepend=-1))
-                ends = np.append(starts[1:], strings)
-                content = span_hashes(prefix_sums(np.frombuffer(data, np.uint8)), starts, ends - 1 + length).view(np.int64)
-                # A bucket of its own for each group of offsets, as others can't hold equal strings.
-                group = mix(np.uint64(anchor & (1 << 64) - 1) + (offsets[starts] // step).astype(np.uint64)).view(np.int64)
-                rows.append((doc, key, [start + starts, ends - starts, group, offsets[ends - 1], content]))
-            yield _batch(rows)
+        for batch in slices(batches, 1000):
+            numbers = [batch.column(name).to_numpy().astype(np.int64) for name in _RUN[:-1]]
+            doc_id, text_hash, start, strings, anchor, offset = numbers
+            data = batch.column("bytes").to_pylist()
+            begins = np.cumsum([0, *map(len, data)])[:-1]
+            # One entry per string: its row, its place in the row's run and its offset to the anchor.
+            row = np.repeat(np.arange(len(strings)), strings)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            offsets = (offset + strings - 1)[row] - place
+            group = offsets // step
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+            last = np.append(first[1:], len(row)) - 1
+            row, at = row[first], (begins[row] + place)[first]
+            length_here = last - first + 1
+            content = span_hashes(prefix_sums(np.frombuffer(b"".join(data), np.uint8)), at, at + length_here - 1 + length)
+            # A bucket of its own for each group of offsets, as others can't hold equal strings.
+            bucket = mix(anchor[row].view(np.uint64) + group[first].astype(np.uint64))
+            columns = [doc_id[row], text_hash[row], start[row] + place[first], length_here, bucket.view(np.int64), offsets[last], content.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, _RUN_TYPES)], _RUN)
 
     return contexts.mapInArrow(run, _RUN_SCHEMA)
 

@@ -36,10 +36,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
     Later steps then read only the columns they need, and a lost executor
-    costs a re-read instead of a recomputation of everything before.
+    costs a re-read instead of a recomputation of everything before.  Spark
+    deletes the shuffle files of a finished step when the driver's JVM collects
+    its garbage, so that is asked for here; else a job of many steps would fill
+    the disks.
     """
     folder = workspace.fresh_folder(df.sparkSession, job)
     df.write.parquet(folder)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
