@@ -239,9 +239,14 @@ def _verified(documents: DataFrame, docs: DataFrame, pairs: DataFrame) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = own = None  # pairs come in order of a, so its set is mostly known already
         for batch in slices(batches):
-            own, other = (_sets(batch.select([name]).rename_columns(["text"])) for name in ("own", "other"))
-            enough = [7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)) for x, y in zip(own, other)]
+            enough = []
+            for key, text, other in zip(batch.column("a").to_pylist(), utf8_values(batch.column("own")), _sets(batch.select(["other"]).rename_columns(["text"]))):
+                if key != last:
+                    last, own = key, shingle_set(word_hashes(text), SHINGLE_WORDS)
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                enough.append(7 * shared >= 3 * (len(own) + len(other)))
             yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
     pairs = stored(pairs.distinct(), "jaccard-join")
