@@ -209,7 +209,7 @@ def discover_rules(features: DataFrame, k: int = 10, block_rows: int = DEFAULT_B
     return rank_neighbours(local, k)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node (byte order) of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Each
@@ -228,7 +228,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         .distinct()
     )
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = (
             links.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -250,8 +250,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 # A filler shared by more paths than this does not propose candidates in the

@@ -15,9 +15,9 @@ per (path, role, word) from summed counts, clamped at zero.
 
 Every total is a grouped sum with map-side partial aggregation, so a hot
 slot or word collapses to one row per map task before the shuffle.  Totals
-are joined back on their full keys: the slot totals are broadcast after a
-count shows them small, and adaptive execution splits skewed partitions of
-the other two joins.
+are joined back on their full keys, the slot totals by broadcast after a
+count shows them small.  The weights join totals to one row per (path, slot,
+word), not to every observation.
 """
 
 from __future__ import annotations
@@ -110,12 +110,28 @@ def triple_weights(weighted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def corpus_weights(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Observations to the additive (path, slot, word, weight) table."""
-    return triple_weights(record_weights(attach_marginals(observations, by=by), by), by)
+    return weights_of_collapsed(collapse(observations, by), by)
 
 
 def weights_of_collapsed(collapsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """The additive (path, slot, word, weight) table from a ``collapse`` result."""
-    return triple_weights(record_weights(marginals_of_collapsed(collapsed, by), by), by)
+    """The additive (path, slot, word, weight) table from a ``collapse`` result.
+
+    All observations of a triple share its three totals, so its largest weight is
+    that of its largest count.  They are therefore grouped to one row a triple
+    before any total is joined: a word that fills a slot in half of all lines
+    then meets its total once per path, not once per line.
+    """
+    triples = collapsed.groupBy(*by, "path", "slot", "word").agg(
+        F.max("n").alias("most"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("copies")).alias("delivered")
+    )
+    slot_sums = triples.groupBy(*by, "slot").agg(F.sum("delivered").alias("n_slot"))
+    counted = (
+        triples.join(broadcast_if_small(slot_sums), [*by, "slot"])
+        .join(path_slot_totals(triples, by), [*by, "path", "slot"])
+        .join(slot_word_totals(triples, by), [*by, "slot", "word"])
+    )
+    weight = additive_weight(F.col("most"), F.col("n_slot"), F.col("n_path_slot"), F.col("n_slot_word"))
+    return counted.select(*by, "path", "slot", "word", weight.alias("weight"))
 
 
 def side_of_slot(slot):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rulemine.plans import sqltext
 from rulemine.operators import weights
-from rulemine.operators.joins import broadcast_if_small
 from rulemine.operators.ranking import top_rows
 from rulemine.plans.corpus import corpus_instances, corpus_observations
 from rulemine.sources import workspace
@@ -186,42 +185,20 @@ def slot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Groups whose sketch estimate is at most this many words are counted exactly.
-EXACT_FILLERS_UP_TO = 200
+def approx_filler_counts_of(rows: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct words per (path, side), from one sketch at every size.
 
-
-def approx_filler_counts_of(
-    rows: DataFrame, relative_error: float = 0.01, exact_up_to: int = EXACT_FILLERS_UP_TO
-) -> DataFrame:
-    """Distinct words per (path, side): a sketch for large groups, exact for small ones.
-
-    ``rows`` are (path, side, word) rows, words possibly repeated.  Every
-    group gets a HyperLogLog++ estimate with the given relative standard
-    error, aggregated partially on every task.  A sketch can miss a word or
-    two even in a tiny group, which is a large relative error there, so the
-    groups estimated at ``exact_up_to`` words or fewer are counted exactly:
-    their rows are picked by a semi-join (the list of small groups is
-    broadcast when a count shows it small) and counted distinct.  Large,
-    hot groups never enter the exact count.
+    ``rows`` are (path, side, word) rows, words possibly repeated.  With 2^14
+    buckets a HyperLogLog sketch counts about a thousand words almost exactly and
+    has a standard error under 1% beyond.  Sketches are merged on every task
+    first, so a common path costs one row a task.
     """
-    workspace.shared_root(rows.sparkSession)
-    keyed = rows.select("path", "side", "word")
-    sketched = keyed.groupBy("path", "side").agg(
-        F.approx_count_distinct("word", relative_error).alias("_sketch")
-    ).checkpoint(eager=True)
-    small = broadcast_if_small(sketched.where(F.col("_sketch") <= exact_up_to).select("path", "side"))
-    exact = (
-        keyed.join(small, ["path", "side"], "left_semi")
-        .groupBy("path", "side")
-        .agg(F.count_distinct("word").alias("_exact"))
-    )
-    return sketched.join(exact, ["path", "side"], "left").select(
-        "path", "side", F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias("est_words")
-    )
+    sketch = F.hll_sketch_agg("word", log2_buckets)
+    return rows.groupBy("path", "side").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_words"))
 
 
 def approx_filler_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filler-vocabulary size per path and side: within 1% typical error, small groups exact."""
+    """Filler-vocabulary size per path and side, within about 1%."""
     return approx_filler_counts_of(stored_features(spark, data_dir))
 
 

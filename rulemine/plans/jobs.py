@@ -64,6 +64,8 @@ def land_lines(spark: SparkSession, store: str, lines: DataFrame, batch: str) ->
     landed = read_landed(spark, store)
     fresh = landed_lines(lines.dropDuplicates(["line_id"]).join(landed.select("line_id"), "line_id", "left_anti"))
     fresh = fresh.checkpoint(eager=True)
+    if fresh.isEmpty():
+        return landed
     workspace.write_batch(fresh.where(F.col("reason").isNull()), f"{store}/fragments", batch)
     workspace.write_batch(fresh.where(F.col("reason").isNotNull()), f"{store}/quarantine", batch)
     return read_landed(spark, store)
@@ -79,7 +81,8 @@ def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the corpus once per line_id: typed fragments plus a quarantine with reasons."""
     store = workspace.job_folder(spark, "landing", data_dir)
     lines = tables.spread(tables.fragment_lines(spark, data_dir))
-    batch = "ingest-" + hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:8]
+    # A batch name of its own for every run: lines that arrived since the last run are new rows.
+    batch = workspace.fresh_folder(spark, "batch").rsplit("/", 1)[1]
     return land_lines(spark, store, lines, batch)
 
 

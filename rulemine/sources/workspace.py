@@ -14,7 +14,6 @@ import hashlib
 import tempfile
 import time
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,17 +42,9 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def _code_fingerprint() -> str:
-    """Digest of this package's source, so stored state never outlives the code that wrote it."""
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parent.parent
-    for source in sorted(package.rglob("*.py")):
-        digest.update(source.relative_to(package).as_posix().encode("utf-8"))
-        digest.update(source.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+#: Version of what jobs store.  Raise it when a stored table's columns or meaning change;
+#: any other change of the code goes on with the state it finds.
+STATE_VERSION = 1
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -82,9 +73,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def job_folder(spark: SparkSession, job: str, data_dir: str, tables: tuple[str, ...] = ()) -> str:
     """Stable folder for one job over one input folder, under the shared root.
 
-    The input folder's name and the code's fingerprint are hashed in, so
-    re-running a job on the same input with the same code finds its earlier
-    state, while a different input or a changed job never mixes with it.
+    The input folder's name and the version of the stored state are hashed in,
+    so re-running a job on the same input finds its earlier state, while a
+    different input or an older form of the tables never mixes with it.
     A snapshot job names the ``tables`` it reads, whose file listings are
     hashed in too: new or rewritten input files then start a fresh run
     instead of resuming stages computed from the old files.  Incremental
@@ -92,7 +83,7 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, tables: tuple[str,
     purpose.
     """
     listing = input_fingerprint(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]) if tables else ""
-    key = f"{data_dir.rstrip('/')}\n{CODE_FINGERPRINT}\n{listing}"
+    key = f"{data_dir.rstrip('/')}\n{STATE_VERSION}\n{listing}"
     tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/{tag}"
 

@@ -107,3 +107,13 @@ def test_filler_counts_with_repeated_words(spark):
     assert counted[("X a Y", "X")] == 7
     assert abs(counted[("X b Y", "Y")] - 400) <= 0.05 * 400
 
+
+
+def test_components_of_a_long_chain(spark):
+    from rulemine.operators.discovery import connected_components
+
+    names = [f"p{i:03d}" for i in range(300)]
+    chain = names[::2] + names[1::2]
+    nodes = spark.createDataFrame([(name,) for name in names], "node string")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src string, dst string")
+    assert {row.label for row in connected_components(nodes, edges).collect()} == {"p000"}

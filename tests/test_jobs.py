@@ -127,3 +127,15 @@ def test_merging_file_by_file_gives_the_batch_weights(spark, folder, tmp_path):
     assert set(merged) == set(expected)
     assert all(math.isclose(merged[k], expected[k], rel_tol=1e-12, abs_tol=1e-12) for k in expected)
 
+
+
+def test_ingest_lands_lines_that_arrive_later(spark, folder, tmp_path):
+    lines = tables.fragment_lines(spark, folder)
+    shards = sorted(row.shard for row in lines.select("shard").distinct().collect())
+    arrived = str(tmp_path / "fragment_lines.parquet")
+    for part in (shards[:2], shards[2:]):
+        lines.where(F.col("shard").isin(part)).write.mode("append").parquet(arrived)
+        landed = jobs.corpus_ingest(spark, str(tmp_path))
+    want = {row.line_id for row in lines.select("line_id").distinct().collect()}
+    assert sorted(row.line_id for row in landed.select("line_id").collect()) == sorted(want)
+    assert jobs.corpus_ingest(spark, str(tmp_path)).count() == len(want)
