@@ -12,8 +12,9 @@ by the buckets found for other offsets.  The same idea runs here as shuffles:
 2. In a bucket, runs with equal content are repeated as a whole.  Buckets of one
    run, or of equal runs only, are settled.
 3. One run of each different content in the other buckets goes on: it is cut
-   into shorter runs at fixed offsets from the anchor, which are compared in the
-   same way, and at last into single strings.
+   into shorter runs at fixed offsets from the anchor, and at last into single
+   strings.  Their buckets are the bytes that all strings of a run share, so most
+   runs that occur once are settled at each cut.
 
 Hashes of 64 bits stand for byte strings.
 """
@@ -137,9 +138,12 @@ def _cut(contexts: DataFrame, length: int, step: int) -> DataFrame:
             last = np.append(first[1:], len(row)) - 1
             row, at = row[first], (begins[row] + place)[first]
             length_here = last - first + 1
-            content = span_hashes(prefix_sums(np.frombuffer(b"".join(data), np.uint8)), at, at + length_here - 1 + length)
-            # A bucket of its own for each group of offsets, as others can't hold equal strings.
-            bucket = mix(anchor[row].view(np.uint64) + group[first].astype(np.uint64))
+            sums = prefix_sums(np.frombuffer(b"".join(data), np.uint8))
+            content = span_hashes(sums, at, at + length_here - 1 + length)
+            # Every string of a group of offsets holds the same core of bytes around the anchor.
+            # Equal strings have equal cores, so the core is the bucket: a core of its own settles a run.
+            core = at + offsets[first] - group[first] * step
+            bucket = mix(span_hashes(sums, core, core - step + 1 + length) + group[first].astype(np.uint64))
             columns = [doc_id[row], text_hash[row], start[row] + place[first], length_here, bucket.view(np.int64), offsets[last], content.view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, _RUN_TYPES)], _RUN)
 
