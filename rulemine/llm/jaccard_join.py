@@ -16,6 +16,8 @@ scanning.  Documents with equal sets are joined as one.  Within a list, sets
 are first compared with the list's smallest; only sets that this leaves in
 different groups are compared with each other, so a large group of near copies
 costs one comparison a member and not one a pair, and still no link is lost.
+Bitmaps of the sets rule out most pairs that merely share a passage before any
+text is moved (after Sandes, Teodoro and Melo, 2020); the rest are compared in full.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -64,6 +66,27 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bitmap that tells for each hash slot whether it holds an odd number of shingles.
+
+    It has two to four slots a shingle, a power of two.  Each slot where two
+    bitmaps differ stands for at least one shingle that only one of the sets has.
+    """
+    slots = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(bool), bitorder="little").tobytes()
+
+
+def _least_difference(one: bytes, other: bytes) -> int:
+    """Shingles that only one of two sets has, at the least, by their bitmaps."""
+    short, long = sorted((one, other), key=len)
+    few, many, width = int.from_bytes(short, "little"), int.from_bytes(long, "little"), 8 * len(long)
+    while width > 8 * len(short):  # slots of a smaller bitmap are sums of slots of a larger one
+        width //= 2
+        many = (many >> width) ^ (many & ((1 << width) - 1))
+    return (few ^ many).bit_count()
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for data in utf8_values(batch.column("text")):
         yield shingle_set(word_hashes(data), SHINGLE_WORDS)
@@ -99,28 +122,35 @@ class CommonShingles:
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """(doc_id, size, set_key) of every document, and each task's common shingles in rows of their own."""
+    """(doc_id, size, set_key) of every document, and each task's common shingles in rows of their own.
+
+    The first document of each set in a task also has the set's bitmap.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = CommonShingles(COMMON_SHINGLES), set()
         for batch in slices(batches):
-            sizes, keys = [], []
+            sizes, keys, bitmaps = [], [], []
             for shingles in _sets(batch):
                 sizes.append(len(shingles))
                 keys.append(_set_key(shingles))
+                bitmaps.append(None)
                 if keys[-1] not in seen:
                     seen.add(keys[-1])
                     common.add(shingles)
+                    bitmaps[-1] = _parities(shingles) if len(shingles) else None
             none = pa.nulls(batch.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none], names)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bitmaps, pa.binary()), none, none]
+            yield pa.RecordBatch.from_arrays(columns, names)
         common.settle()
         often = common.counts > 1
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(common.keys[often].view(np.int64)), pa.array(common.counts[often])], names)
+        columns = [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(common.keys[often].view(np.int64)), pa.array(common.counts[often])]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "size", "set_key", "shingle", "times"]
+    names = ["doc_id", "size", "set_key", "bitmap", "shingle", "times"]
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, size bigint, set_key bigint, shingle bigint, times bigint"
+        run, "doc_id bigint, size bigint, set_key bigint, bitmap binary, shingle bigint, times bigint"
     )
 
 
@@ -231,7 +261,23 @@ def _member_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     return keyed.join(members, ["doc_id", "set_key"]).dropDuplicates(["doc_id", "set_key"]).select("set_key", "text")
 
 
-def _verified(documents: DataFrame, docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _likely(bitmaps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys but for those whose bitmaps differ too much for a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4000):
+            most = batch.column("most").to_pylist()
+            found = zip(batch.column("own").to_pylist(), batch.column("other").to_pylist(), most)
+            close = [_least_difference(own, other) <= differing for own, other, differing in found]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    with_b = pairs.join(bitmaps.select(F.col("set_key").alias("b"), F.col("bitmap").alias("other"), F.col("size").alias("other_size")), "b")
+    both = with_b.join(bitmaps.select(F.col("set_key").alias("a"), F.col("bitmap").alias("own"), "size"), "a")
+    most = F.floor((F.col("size") + F.col("other_size")) / 7)  # what least_overlap leaves
+    return both.select("a", "b", "own", "other", most.alias("most")).mapInArrow(run, "a bigint, b bigint")
+
+
+def _verified(documents: DataFrame, docs: DataFrame, bitmaps: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys whose sets have a similarity of at least 75%.
 
     Texts are joined to the pairs and not their shingles, which take up three
@@ -249,7 +295,7 @@ def _verified(documents: DataFrame, docs: DataFrame, pairs: DataFrame) -> DataFr
                 enough.append(7 * shared >= 3 * (len(own) + len(other)))
             yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
-    pairs = stored(pairs.distinct(), "jaccard-join")
+    pairs = stored(_likely(bitmaps, pairs.distinct()), "jaccard-join")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     members = docs.select("set_key", known_id()).join(named, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(_member_texts(documents, stored(members, "jaccard-join")), "jaccard-join")
@@ -269,6 +315,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     described = stored(_describe(documents), "jaccard-join")
     docs = described.filter("size is not null").select("doc_id", "size", "set_key")
+    bitmaps = stored(described.filter("bitmap is not null").dropDuplicates(["set_key"]).select("set_key", "size", "bitmap"), "jaccard-join")
     top = described.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
     top = top.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toArrow()
     common, times = top["shingle"].to_numpy().view(np.uint64), top["times"].to_numpy()
@@ -282,7 +329,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     meets = _can_link(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))
     first = scanned.filter((F.col("set_key") != F.col("hub")) & meets).select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
 
-    links = stored(_verified(documents, docs, first).unionByName(same_subset.distinct()), "jaccard-join")
+    links = stored(_verified(documents, docs, bitmaps, first).unionByName(same_subset.distinct()), "jaccard-join")
     groups = stored(connected_components(links), "jaccard-join")
 
     grouped = scanned.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
@@ -294,7 +341,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     second = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart).select(
         F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")
     )
-    more = stored(_verified(documents, docs, second), "jaccard-join")
+    more = stored(_verified(documents, docs, bitmaps, second), "jaccard-join")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "jaccard-join")
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_chat_windows_read_back_and_train_once(spark):
     assert len(made) == len(own) + 2
 
 
+def test_bitmaps_never_overstate_a_difference():
+    draw = np.random.default_rng(7)
+    for _ in range(300):
+        size, other, shared = (int(n) for n in draw.integers(1, 900, 3))
+        shared = min(size, other, shared)
+        pool = draw.integers(0, 1 << 63, size + other - shared).astype(np.uint64)
+        a, b = pool[:size], pool[size - shared :]
+        found = jaccard_join._least_difference(jaccard_join._parities(a), jaccard_join._parities(b))
+        assert found <= len(np.setxor1d(a, b))
+        assert found > 0 or shared > 0
+
+
 def test_jaccard_join_matches_brute_force(documents, odd_rows):
     draw, rows = random.Random(3), []
     for key in range(100, 400):
