@@ -39,20 +39,6 @@ PREP_TAGS = ["IN", "TO"]
 # Characters that disqualify a line when any word contains one of them.
 RESERVED_WORD_PATTERN = "[-:,@!]"
 
-# Why a line yields no relation instance, in the order the checks apply.
-REJECT_REASONS = [
-    "malformed",
-    "auxiliary_head",
-    "head_not_letter",
-    "root_not_verb",
-    "too_few_nouns",
-    "no_subject_or_object",
-    "reserved_character",
-    "broken_chain",
-    "object_under_subject",
-    "preposition_filler",
-]
-
 _DIGITS = "^[0-9]+$"
 
 

@@ -21,16 +21,6 @@ from rulemine.functions.patterns import normalize_pattern, written_reversed
 from rulemine.operators.weights import side_totals
 
 
-def is_pair_line(value: Column) -> Column:
-    """A pair line has two or more tab-separated fields and no comma."""
-    return (F.size(F.split(value, "\t", -1)) >= 2) & ~value.contains(",")
-
-
-def split_pair(value: Column) -> tuple[Column, Column]:
-    fields = F.split(value, "\t", -1)
-    return F.get(fields, 0), F.get(fields, 1)
-
-
 def normalize_pairs(pairs: DataFrame) -> DataFrame:
     """Rewrite 'Y ... X' patterns as 'X ... Y' and flag pairs with exactly one reversed."""
     r1, r2 = written_reversed(F.col("path1")), written_reversed(F.col("path2"))
