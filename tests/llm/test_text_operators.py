@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rulemine.llm import chat, context_mixing, decontamination, fingerprints, jaccard_join, language, personal_data, repeats
+from rulemine.llm import bit_mixer, chat, context_mixing, decontamination, fingerprints, jaccard_join, language, personal_data, repeats
 
 
 def shingles(text):
@@ -150,3 +150,20 @@ def test_language_model_beats_plain_spelling(documents, odd_rows):
     assert found[500].bits_per_byte < 1.2 < found[501].bits_per_byte
     assert found[500].n_known == found[500].n_tokens == 61 and found[1].n_tokens == 1
     assert all(r.score < 0 for r in found.values())
+
+
+def test_language_model_keeps_contexts_apart():
+    draw = random.Random(8)
+    texts = [bytes(draw.choices(b"abcdefghijklmnopqrstuvwxyz ", k=10_000)) for _ in range(40)]
+    four = Counter((bytes(4) + data + b"\xff")[i : i + 5] for data in texts for i in range(len(data) + 1))
+    words = {(data[:i].rsplit(b" ", 1)[-1]) for data in texts for i in range(len(data) + 1)}
+    found = bit_mixer.symbols_in_context(texts)
+    assert sorted(found[1][1]) == sorted(four.values())
+    assert len(np.unique(found[1][0] >> 8)) == len({run[:4] for run in four})
+    assert len(np.unique(found[2][0] >> 8)) == len(words)
+    code = bit_mixer.huffman(np.ones(256))
+    counts = bit_mixer.Counts(code, found)
+    root = np.array([code.nodes[0]])
+    for run in list(four)[:200]:
+        place = counts.find(1, np.array([int.from_bytes(run[:4], "big")]), root)
+        assert counts.seen[1][place] == sum(four[run[:4] + bytes([byte])] for byte in range(256))
