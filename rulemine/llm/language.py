@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression.
 
-Texts are described by TF-IDF weights of hashed byte n-grams (two and three
-bytes of UTF-8, A-Z lowered).  Document frequencies come from every labelled
+Texts are described by TF-IDF weights of hashed character n-grams (one to three
+code points, A-Z lowered).  Document frequencies come from every labelled
 document.  The weights are fitted with the follow-the-regularised-leader
 (FTRL-Proximal) update, whose elastic-net penalties keep them sparse, on a
 bounded sample; a temperature fitted on samples set aside then makes the scores
@@ -23,18 +23,23 @@ from rulemine.llm.texts import read_documents, slices, utf8_values
 
 UNDETERMINED = "und"
 SAMPLES_PER_LANGUAGE = 800
-#: Two-byte grams have a slot each; three-byte grams share the rest.
-PAIR_SLOTS, FEATURES = 1 << 16, 1 << 18
+#: Where the slots of single characters, pairs and triples end.
+SLOT_ENDS = (1 << 14, 5 << 14, 1 << 18)
+FEATURES = SLOT_ENDS[-1]
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Slots of a text's n-grams, ascending, and how often each occurs."""
-    raw = np.frombuffer(b" " + data.lower() + b" ", dtype=np.uint8).astype(np.int64)
-    pairs = raw[:-1] << 8 | raw[1:]
-    triples = (pairs[:-1] << 8 | raw[2:]) * 0x9E3779B1 >> 13
-    slots = np.concatenate([pairs, PAIR_SLOTS + triples % (FEATURES - PAIR_SLOTS)])
-    return np.unique(slots, return_counts=True)
+    text = f" {data.lower().decode(errors='replace')} ".encode("utf-32-le")
+    points = np.frombuffer(text, dtype=np.uint32).astype(np.uint64)
+    grams, slots, start = points, [], 0
+    for length, end in enumerate(SLOT_ENDS, 1):
+        if length > 1:
+            grams = grams[:-1] << np.uint64(21) | points[length - 1 :]  # a code point has 21 bits
+        slots.append(start + (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % (end - start))
+        start = end
+    return np.unique(np.concatenate(slots), return_counts=True)
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:

@@ -125,6 +125,20 @@ def test_languages_on_held_out_texts(spark, documents, odd_rows):
     assert {r.lang_pred for r in odd if r.doc_id in (1, 2, 3)} == {"und"}
 
 
+def test_languages_that_differ_in_letter_order_only(spark, documents):
+    draw = random.Random(9)
+
+    def text(step):
+        """A made-up text of eight letters whose UTF-8 differs in the last byte only, each followed by a fixed other."""
+        start = draw.randrange(8)
+        return "".join(chr(0x4E00 + (start + step * i) % 8) for i in range(40))
+
+    rows = [(k, text(1 if k % 2 else -1), "up" if k % 2 else "down") for k in range(160)]
+    model = language.train(spark.createDataFrame(rows[:120], "doc_id bigint, text string, lang string"))
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents([row[:2] for row in rows[120:]]), model).collect()}
+    assert all(found[k] == lang for k, _, lang in rows[120:])
+
+
 def test_repeats_match_brute_force(documents, odd_rows):
     draw = random.Random(6)
     passage = "".join(draw.choices("abcdé ", k=300))
