@@ -121,19 +121,33 @@ def label_slots(analyzed: DataFrame) -> DataFrame:
     )
 
 
+def _instance_columns() -> dict[str, Column]:
+    tokens, root = F.col("tokens"), F.col("root_pos")
+    return {
+        "path": path_template(tokens, root, F.col("subj_chain"), F.col("obj_chain")),
+        "slot_x": subject_slot(tokens, root, F.col("subj_chain")),
+        "x": token_at(tokens, F.col("subj_pos"))["word"],
+        "slot_y": object_slot(tokens, root, F.col("obj_chain")),
+        "y": token_at(tokens, F.col("obj_pos"))["word"],
+        "n": F.col("n"),
+    }
+
+
 def path_instances(analyzed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One relation instance per accepted line: path, both slots, both fillers, n."""
-    tokens = F.col("tokens")
-    root = F.col("root_pos")
-    return analyzed.where(F.col("reason").isNull()).select(
-        *keep,
-        path_template(tokens, root, F.col("subj_chain"), F.col("obj_chain")).alias("path"),
-        subject_slot(tokens, root, F.col("subj_chain")).alias("slot_x"),
-        token_at(tokens, F.col("subj_pos"))["word"].alias("x"),
-        object_slot(tokens, root, F.col("obj_chain")).alias("slot_y"),
-        token_at(tokens, F.col("obj_pos"))["word"].alias("y"),
-        "n",
-    )
+    columns = [column.alias(name) for name, column in _instance_columns().items()]
+    return analyzed.where(F.col("reason").isNull()).select(*keep, *columns)
+
+
+def line_outcomes(analyzed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Every line once: its relation instance, or its reject reason and raw ``value``.
+
+    For jobs that store both, so that lines are parsed once.
+    """
+    accepted = F.col("reason").isNull()
+    columns = [F.when(accepted, column).alias(name) for name, column in _instance_columns().items()]
+    status = F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine"))
+    return analyzed.select(*keep, "reason", F.when(~accepted, F.col("value")).alias("value"), *columns, status.alias("status"))
 
 
 def slot_observations(instances: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -92,14 +92,14 @@ _ALL_PAIRS_TAIL = """, candidates AS (
     FROM candidate_sims WHERE sim_x * sim_y > 0
 )
 """
-_ALL_PAIRS = sqltext.CORPUS + sqltext.WEIGHTS + _ALL_PAIRS_TAIL
-ALL_PAIR_SCORES_SQL = _ALL_PAIRS + "SELECT path1, path2, sim_x, sim_y, score FROM graph"
+GRAPH_SQL = sqltext.CORPUS + sqltext.WEIGHTS + _ALL_PAIRS_TAIL
+ALL_PAIR_SCORES_SQL = GRAPH_SQL + "SELECT path1, path2, sim_x, sim_y, score FROM graph"
 _RANKED = """SELECT path, other, score, rank FROM (
     SELECT path, other, score,
            CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, other) AS INTEGER) AS rank
     FROM (SELECT path1 AS path, path2 AS other, score FROM graph UNION ALL SELECT path2, path1, score FROM graph))
 WHERE rank <= 10"""
-DISCOVER_RULES_SQL = _ALL_PAIRS + _RANKED
+DISCOVER_RULES_SQL = GRAPH_SQL + _RANKED
 NEIGHBOUR_AGREEMENT_SQL = (
     sqltext.CORPUS
     + sqltext.WEIGHTS

@@ -202,6 +202,34 @@ def approx_filler_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_filler_counts_of(stored_features(spark, data_dir))
 
 
+def slot_skew(observations: DataFrame) -> DataFrame:
+    """Share of all observations that each slot, each word and each (slot, word) holds.
+
+    All three groupings come from one pass with map-side counts.  A grouping's other
+    column reads ``*``.
+    """
+    sets = [[F.col("slot")], [F.col("word")], [F.col("slot"), F.col("word")]]
+    rows = observations.select("slot", "word").groupingSets(sets, "slot", "word").agg(
+        F.grouping("slot").alias("_any_slot"), F.grouping("word").alias("_any_word"), F.count(F.lit(1)).alias("observations")
+    )
+    counted = stored(rows)
+    total = counted.where(F.col("_any_word") == 1).agg(F.sum("observations")).first()[0]
+    any_slot, any_word = F.col("_any_slot") == 1, F.col("_any_word") == 1
+    kind = F.when(any_word, "slot").when(any_slot, "word").otherwise("slot_word")
+    return counted.select(
+        kind.alias("kind"),
+        F.when(any_slot, "*").otherwise(F.col("slot")).alias("slot"),
+        F.when(any_word, "*").otherwise(F.col("word")).alias("word"),
+        "observations",
+        (F.col("observations") / F.lit(total).cast("double")).alias("share"),
+    )
+
+
+def slot_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which slots and words hold how much of the corpus, to size salting and broadcast limits."""
+    return slot_skew(corpus_observations(spark, data_dir))
+
+
 # --- the same results as plain SQL (see plans.sqltext) -------------------------
 
 _WEIGHTS = sqltext.CORPUS + sqltext.WEIGHTS
@@ -239,3 +267,9 @@ SLOT_INVENTORY_SQL = _WEIGHTS + (
     "CAST(sum(n) AS BIGINT) AS n_slot, count(DISTINCT path) AS paths, count(DISTINCT word) AS words "
     "FROM observations GROUP BY slot"
 )
+SLOT_SKEW_REPORT_SQL = sqltext.CORPUS + sqltext.WEIGHTS + """SELECT kind, slot, word, count(*) AS observations,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM observations) AS share
+FROM (SELECT 'slot' AS kind, slot, '*' AS word FROM observations
+      UNION ALL SELECT 'word', '*', word FROM observations
+      UNION ALL SELECT 'slot_word', slot, word FROM observations)
+GROUP BY kind, slot, word"""

@@ -103,19 +103,8 @@ def corpus_stages(
     stamp = run_stamp(inputs)
 
     def outcomes() -> DataFrame:
-        lines = delivered_lines(spark, data_dir, inputs)
-        analyzed = analyzed_of(lines, ("line_id", "shard", "value"))
-        instances = extraction.path_instances(analyzed, ("line_id", "shard", "reason", "value"))
-        rejected = analyzed.where(F.col("reason").isNotNull()).select(
-            "line_id", "shard", "reason", "value",
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("path", "string"), ("slot_x", "string"), ("x", "string"), ("slot_y", "string"), ("y", "string"), ("n", "bigint")]],
-        )
-        both = instances.select("line_id", "shard", "reason", F.lit(None).cast("string").alias("value"),
-                                "path", "slot_x", "x", "slot_y", "y", "n").unionByName(rejected)
-        return both.dropDuplicates(["line_id"]).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
-        )
+        analyzed = analyzed_of(delivered_lines(spark, data_dir, inputs), ("line_id", "shard", "value"))
+        return extraction.line_outcomes(analyzed, ("line_id", "shard")).dropDuplicates(["line_id"])
 
     lines = stages.resume_stage(spark, root, stamp, "lines", outcomes, ["status"])
     expected = delivered_lines(spark, data_dir, inputs).select("line_id").distinct().count()
@@ -324,6 +313,30 @@ def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scores.select("run_id", "path1", "path2", "score")
 
 
+def summarize_runs(requests: DataFrame, shards: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per run request: lines read, lines accepted, files missing and pairs scored; 0 where there are none.
+
+    ``shards`` holds (shard, lines, accepted) per corpus file and ``scores`` the runs'
+    score rows.  A file that a run names twice counts once.
+    """
+    files = run_inputs(requests).select("run_id", "shard").distinct().join(shards, "shard", "left")
+    read = files.groupBy("run_id").agg(
+        F.sum("lines").alias("lines_read"), F.sum("accepted").alias("lines_accepted"), F.count_if(F.col("lines").isNull()).alias("files_missing")
+    )
+    scored = scores.groupBy("run_id").agg(F.count(F.lit(1)).alias("pairs_scored"))
+    summary = requests.select("run_id").join(read, "run_id", "left").join(scored, "run_id", "left")
+    return summary.select("run_id", "lines_read", "lines_accepted", "files_missing", "pairs_scored").fillna(0)
+
+
+def similarity_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every run request read and scored, to check before its scores are trusted."""
+    outcomes = analyzed_of(delivered_lines(spark, data_dir), ("line_id", "shard")).select("line_id", "shard", "reason")
+    shards = outcomes.dropDuplicates(["line_id"]).groupBy("shard").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted")
+    )
+    return summarize_runs(tables.run_requests(spark, data_dir), shards, similarity_run(spark, data_dir))
+
+
 # --- incremental maintenance -----------------------------------------------------------
 
 

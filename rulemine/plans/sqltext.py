@@ -53,3 +53,26 @@ def lemmatized(statement: str) -> str:
     """The same statement over the corpus with head word and root verb lemmatized."""
     assert _CORPUS_STEP in statement
     return statement.replace(_CORPUS_STEP, _LEMMATIZED_STEP)
+
+
+# The step that reads delivered lines; the re-issued corpus swaps it.
+_LINES_STEP = """lines AS (
+    SELECT line_id, any_value(shard) AS shard, any_value(ingested_at) AS ingested_at, any_value(value) AS value
+    FROM fragment_lines GROUP BY line_id
+),"""
+
+_CURRENT_LINES_STEP = """lines AS (
+    SELECT 2 * line_id AS line_id, any_value(shard) AS shard, any_value(ingested_at) AS ingested_at, any_value(value) AS value
+    FROM fragment_lines WHERE shard NOT IN (SELECT shard FROM fragment_revisions) GROUP BY line_id
+    UNION ALL
+    SELECT 2 * line_id + 1, any_value(shard), any_value(ingested_at), any_value(value)
+    FROM fragment_revisions
+    WHERE (shard, revision) IN (SELECT (shard, max(revision)) FROM fragment_revisions GROUP BY shard)
+    GROUP BY line_id
+),"""
+
+
+def revised(statement: str) -> str:
+    """The same statement over the current corpus, with re-issued files in place of earlier ones."""
+    assert _LINES_STEP in statement
+    return statement.replace(_LINES_STEP, _CURRENT_LINES_STEP)

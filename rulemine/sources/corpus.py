@@ -38,7 +38,13 @@ def scan_corpus(lines: DataFrame, inputs: Iterable[str] | None = None) -> DataFr
     return lines.dropDuplicates(["line_id"])
 
 
-def read_corpus_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def text_lines(spark: SparkSession, paths: list[str], any_line_end: bool = False) -> DataFrame:
+    """Lines of text files as ``value``; they end at a newline, or also at a carriage return or both."""
+    reader = spark.read.schema(TEXT_LINE)
+    return (reader if any_line_end else reader.option("lineSep", "\n")).text(paths)
+
+
+def read_corpus_text(spark: SparkSession, paths: Iterable[str], any_line_end: bool = False) -> DataFrame:
     """Read raw corpus text files as (shard, value), one row per text line.
 
     The reader gets an explicit one-column schema, so no inference pass runs;
@@ -48,12 +54,7 @@ def read_corpus_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     files = used_inputs(list(paths)) or []
     if not files:
         return spark.createDataFrame([], "shard string, value string")
-    return (
-        spark.read.schema(TEXT_LINE)
-        .option("lineSep", "\n")
-        .text(files)
-        .select(F.col("_metadata.file_name").alias("shard"), "value")
-    )
+    return text_lines(spark, files, any_line_end).select(F.col("_metadata.file_name").alias("shard"), "value")
 
 
 def load_fragments(lines: DataFrame, keep: Iterable[str] = ("line_id",)) -> DataFrame:

@@ -86,3 +86,13 @@ def read_pair_text(spark: SparkSession, path: str, list_name: str) -> DataFrame:
         .text(path)
         .select(F.monotonically_increasing_id().alias("pair_id"), F.lit(list_name).alias("list_name"), "value")
     )
+
+
+def read_pair_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read whole pair-list files as pair_lists rows, each named after its file.
+
+    Lines end at a newline, a carriage return or both together; pair_id only tells
+    the lines of one read apart.
+    """
+    lines = spark.read.schema(TEXT_LINE).text(paths)
+    return lines.select(F.monotonically_increasing_id().alias("pair_id"), F.col("_metadata.file_name").alias("list_name"), "value")

@@ -22,6 +22,16 @@ FRAGMENT_LINES = T.StructType(
     ]
 )
 
+FRAGMENT_REVISIONS = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("shard", T.StringType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 PAIR_LISTS = T.StructType(
     [
         T.StructField("pair_id", T.LongType()),
@@ -49,6 +59,7 @@ RUN_REQUESTS = T.StructType(
 
 SCHEMAS = {
     "fragment_lines": FRAGMENT_LINES,
+    "fragment_revisions": FRAGMENT_REVISIONS,
     "pair_lists": PAIR_LISTS,
     "lexicon": LEXICON,
     "run_requests": RUN_REQUESTS,
@@ -69,6 +80,10 @@ def fragment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fragment_lines")
 
 
+def fragment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fragment_revisions")
+
+
 def pair_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pair_lists")
 

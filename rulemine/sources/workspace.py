@@ -88,6 +88,12 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, tables: tuple[str,
     return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/{tag}"
 
 
+def files_folder(spark: SparkSession, job: str, paths: list[str]) -> str:
+    """Stable folder for one job over the given files, until one of them changes."""
+    key = f"{STATE_VERSION}\n{input_fingerprint(spark, sorted(paths))}"
+    return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root, for one run's scratch output."""
     return f"{shared_root(spark)}/{WORKSPACE_NAME}/{job}/run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
