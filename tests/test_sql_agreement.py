@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from rulemine.plans import corpus, discovery, features, jobs, scoring
+from rulemine.plans import corpus, discovery, features, jobs, revisions, rules, scoring
 
 CASES = [
     (corpus.reject_reasons, corpus.REJECT_REASONS_SQL),
@@ -65,6 +65,11 @@ CASES = [
     (discovery.discover_rules, discovery.DISCOVER_RULES_SQL),
     (discovery.rule_components, discovery.RULE_COMPONENTS_SQL),
     (discovery.neighbour_agreement, discovery.NEIGHBOUR_AGREEMENT_SQL),
+    (rules.infer_relations, rules.INFER_RELATIONS_SQL),
+    (rules.directed_rules, rules.DIRECTED_RULES_SQL),
+    (revisions.rule_changes, revisions.RULE_CHANGES_SQL),
+    (revisions.weights_revision_merge, revisions.WEIGHTS_REVISION_MERGE_SQL),
+    (features.slot_skew_report, features.SLOT_SKEW_REPORT_SQL),
     (jobs.run_input_files, jobs.RUN_INPUT_FILES_SQL),
     (jobs.path_vectors_job, jobs.PATH_VECTORS_JOB_SQL),
 ]
@@ -86,6 +91,7 @@ def _norm(value):
 
 # The tables with nulls, repeated rows and repeated keys, for the core chain.
 ODD_CASES = [
+    (revisions.weights_revision_merge, revisions.WEIGHTS_REVISION_MERGE_SQL),
     (corpus.reject_reasons, corpus.REJECT_REASONS_SQL),
     (corpus.path_instances, corpus.PATH_INSTANCES_SQL),
     (features.triple_weights, features.TRIPLE_WEIGHTS_SQL),
