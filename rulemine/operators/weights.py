@@ -16,8 +16,9 @@ per (path, role, word) from summed counts, clamped at zero.
 Every total is a grouped sum with map-side partial aggregation, so a hot
 slot or word collapses to one row per map task before the shuffle.  Totals
 are joined back on their full keys, the slot totals by broadcast after a
-count shows them small.  The weights join totals to one row per (path, slot,
-word), not to every observation.
+count shows them small and the slot-word totals so that a word on a large share
+of all rows stays spread over tasks.  The weights join totals to one row per (path,
+slot, word), not to every observation.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulemine.operators.joins import broadcast_if_small
+from rulemine.operators.joins import broadcast_if_small, join_totals
 
 OBSERVATION_KEY = ["path", "slot", "word", "n", "x", "y"]
 
@@ -83,12 +84,18 @@ def attach_marginals(observations: DataFrame, by: tuple[str, ...] = ()) -> DataF
 
 def marginals_of(distinct_obs: DataFrame, slot_sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Join collapsed observations with given slot totals and their own two totals."""
-    return (
-        distinct_obs.join(slot_sums, [*by, "slot"])
-        .join(path_slot_totals(distinct_obs, by), [*by, "path", "slot"])
-        .join(slot_word_totals(distinct_obs, by), [*by, "slot", "word"])
-        .select(*by, *OBSERVATION_KEY, "n_slot", "n_path_slot", "n_slot_word")
-    )
+    counted = _with_own_totals(distinct_obs.join(slot_sums, [*by, "slot"]), distinct_obs, by)
+    return counted.select(*by, *OBSERVATION_KEY, "n_slot", "n_path_slot", "n_slot_word")
+
+
+def _with_own_totals(rows: DataFrame, counts: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """``rows`` with the path-slot and slot-word totals of ``counts``, common paths and words spread."""
+    rows = join_totals(rows, _summed(counts, [*by, "path", "slot"], "n_path_slot"), [*by, "path", "slot"], "n_path_slot")
+    return join_totals(rows, _summed(counts, [*by, "slot", "word"], "n_slot_word"), [*by, "slot", "word"], "n_slot_word")
+
+
+def _summed(counts: DataFrame, keys: list[str], total: str, n: str = "n") -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum(n).alias(total), F.count(F.lit(1)).alias("key_rows"))
 
 
 def additive_weight(n, n_slot, n_path_slot, n_slot_word):
@@ -114,22 +121,27 @@ def corpus_weights(observations: DataFrame, by: tuple[str, ...] = ()) -> DataFra
 
 
 def weights_of_collapsed(collapsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """The additive (path, slot, word, weight) table from a ``collapse`` result.
+    """The additive (path, slot, word, weight) table from a ``collapse`` result."""
+    return weights_of_triples(counted_triples(collapsed, by), by)
+
+
+def counted_triples(collapsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (path, slot, word) with all that its weight and the totals need.
 
     All observations of a triple share its three totals, so its largest weight is
-    that of its largest count.  They are therefore grouped to one row a triple
-    before any total is joined: a word that fills a slot in half of all lines
-    then meets its total once per path, not once per line.
+    that of its largest count, ``most``.  A word that fills a slot in half of all
+    lines then meets its total once per path, not once per line.  Every total
+    derives from this table, so a job that stores it groups observations once.
     """
-    triples = collapsed.groupBy(*by, "path", "slot", "word").agg(
+    return collapsed.groupBy(*by, "path", "slot", "word").agg(
         F.max("n").alias("most"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("copies")).alias("delivered")
     )
+
+
+def weights_of_triples(triples: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The additive (path, slot, word, weight) table from ``counted_triples``."""
     slot_sums = triples.groupBy(*by, "slot").agg(F.sum("delivered").alias("n_slot"))
-    counted = (
-        triples.join(broadcast_if_small(slot_sums), [*by, "slot"])
-        .join(path_slot_totals(triples, by), [*by, "path", "slot"])
-        .join(slot_word_totals(triples, by), [*by, "slot", "word"])
-    )
+    counted = _with_own_totals(triples.join(broadcast_if_small(slot_sums), [*by, "slot"]).drop("n", "delivered"), triples, by)
     weight = additive_weight(F.col("most"), F.col("n_slot"), F.col("n_path_slot"), F.col("n_slot_word"))
     return counted.select(*by, "path", "slot", "word", weight.alias("weight"))
 
@@ -177,19 +189,15 @@ def role_triples(observations: DataFrame) -> DataFrame:
 
 def pmi_of_triples(triples: DataFrame) -> DataFrame:
     """PMI weights, clamped at 0, from ``role_triples``."""
-    by_path = triples.groupBy("path", "side").agg(F.sum("n_prw").alias("n_pr"))
-    by_word = triples.groupBy("side", "word").agg(F.sum("n_prw").alias("n_rw"))
     by_role = triples.groupBy("side").agg(F.sum("n_prw").alias("n_r"))
     ratio = F.try_divide(
         F.col("n_prw").cast("double") * F.col("n_r").cast("double"),
         F.col("n_pr").cast("double") * F.col("n_rw").cast("double"),
     )
-    return (
-        triples.join(by_path, ["path", "side"])
-        .join(by_word, ["side", "word"])
-        .join(by_role, "side")
-        .select("path", "side", "word", F.greatest(F.lit(0.0), F.ln(ratio)).alias("weight"))
-    )
+    counted = triples.join(F.broadcast(by_role), "side")  # two roles
+    for keys, total in ((["path", "side"], "n_pr"), (["side", "word"], "n_rw")):
+        counted = join_totals(counted, _summed(triples, keys, total, "n_prw"), keys, total)
+    return counted.select("path", "side", "word", F.greatest(F.lit(0.0), F.ln(ratio)).alias("weight"))
 
 
 def path_vectors(sided: DataFrame) -> DataFrame:

@@ -38,10 +38,15 @@ def collapsed_of(observations: DataFrame) -> DataFrame:
     return stored(weights.collapse(observations))
 
 
+def stored_triples(observations: DataFrame) -> DataFrame:
+    """The stored (path, slot, word) counts that weights and their totals derive from."""
+    return stored(weights.counted_triples(weights.collapse(observations)))
+
+
 def features_of(observations: DataFrame, measure: str = ADDITIVE) -> DataFrame:
     """(path, side, word, weight) under the chosen measure."""
     if measure == ADDITIVE:
-        triples = weights.weights_of_collapsed(collapsed_of(observations))
+        triples = weights.weights_of_triples(stored_triples(observations))
         return weights.side_features(weights.assign_sides(triples))
     if measure == PMI:
         return weights.pmi_of_triples(stored(weights.role_triples(observations)))
@@ -97,11 +102,11 @@ def record_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triple_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.weights_of_collapsed(_collapsed(spark, data_dir))
+    return weights.weights_of_triples(stored_triples(corpus_observations(spark, data_dir)))
 
 
 def assign_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.assign_sides(weights.weights_of_collapsed(_collapsed(spark, data_dir)))
+    return weights.assign_sides(triple_weights(spark, data_dir))
 
 
 def side_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ a re-run finds its earlier stages and resumes instead of starting over.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,59 +249,77 @@ def run_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RUN_SCORES_SCHEMA = "request bigint, run_id bigint, path1 string, path2 string, score double"
+
+
+def identified_requests(requests: DataFrame) -> DataFrame:
+    """Run requests with ``request``, a number for what the run asks: a request that changes is a new one."""
+    return requests.withColumn("request", F.xxhash64("run_id", "mode", "inputs"))
+
+
 def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run request's chosen list against the corpus files it names.
 
-    All runs are planned together: each distinct line is parsed once and its
-    instance is copied to every run that lists its file, and every total,
-    weight and score is keyed by run_id, so the runs proceed in parallel in
-    one set of shuffles instead of one job after another.  Stages are stored
-    partitioned by run_id (a folder per run), listed files without lines are
-    recorded, and each run's scores are written as one byte-ordered file.
+    Only requests not scored before are computed; what earlier ones stored stays as it
+    is, until the corpus or the pair lists change.  See ``score_requests``.
+    """
+    root = workspace.job_folder(spark, "run_requests", data_dir, ("fragment_lines", "pair_lists"))
+    requests = identified_requests(tables.run_requests(spark, data_dir))
+    finished = workspace.read_batches(spark, f"{root}/finished", "request bigint")
+    pending = requests.join(finished, "request", "left_anti").checkpoint(eager=True)
+    if not pending.isEmpty():
+        stamp = f"runs-{pending.agg(F.bit_xor('request')).first()[0] & (1 << 64) - 1:016x}"
+        scores = score_requests(spark, data_dir, pending, root, stamp)
+        workspace.write_batch(scores, f"{root}/scores", stamp)
+        workspace.write_batch(pending.select("request"), f"{root}/finished", stamp)
+    scores = workspace.read_batches(spark, f"{root}/scores", RUN_SCORES_SCHEMA)
+    asked = F.broadcast(requests.select("request").distinct())
+    return scores.join(asked, "request", "left_semi").select("run_id", "path1", "path2", "score")
+
+
+def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame, root: str, stamp: str) -> DataFrame:
+    """The scores of some run requests, computed together.
+
+    Each distinct line is parsed once and its instance is copied to every run that
+    lists its file, and every total, weight and score is keyed by run_id, so the runs
+    proceed in parallel in one set of shuffles instead of one job after another.
+    Stages are stored under ``stamp`` with a folder per run_id, and a stopped call goes
+    on after its last complete one.  Listed files without lines are recorded, and each
+    run's scores are written as one byte-ordered file.
     """
-    root = workspace.job_folder(
-        spark, "run_requests", data_dir, ("fragment_lines", "pair_lists", "run_requests")
-    )
-    requests = tables.run_requests(spark, data_dir)
     inputs = run_inputs(requests)
     by = ("run_id",)
 
-    def missing() -> DataFrame:
-        return run_input_files(spark, data_dir).where(~F.col("present")).select("run_id", "position", "shard")
+    def stage(name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
+        # Partition folders read back as inferred types, so the key is cast back to bigint.
+        return stages.resume_stage(spark, root, stamp, name, build, partition_by).withColumn("run_id", F.col("run_id").cast("bigint"))
 
-    stages.resume_stage(spark, root, "all", "missing_inputs", missing)
+    def missing() -> DataFrame:
+        known = tables.fragment_lines(spark, data_dir).select("shard").distinct()
+        return inputs.join(known, "shard", "left_anti").select("run_id", "position", "shard")
 
     def instances() -> DataFrame:
-        lines = delivered_lines(spark, data_dir)
+        used = F.broadcast(inputs.select("run_id", "shard").distinct())
+        lines = delivered_lines(spark, data_dir).join(used.select("shard"), "shard", "left_semi")
         inst = extraction.path_instances(analyzed_of(lines, ("line_id", "shard")), ("line_id", "shard"))
         inst = inst.dropDuplicates(["line_id"])
-        used = inputs.select("run_id", "shard").distinct()
         return inst.join(used, "shard").select("run_id", "line_id", "path", "slot_x", "x", "slot_y", "y", "n")
 
-    # Partition folders read back as inferred types, so the key is cast back to bigint.
-    run_instances = stages.resume_stage(spark, root, "all", "instances", instances, ["run_id"]).withColumn(
-        "run_id", F.col("run_id").cast("bigint")
-    )
-
     def features() -> DataFrame:
-        observations = extraction.slot_observations(run_instances, by)
-        return weights.additive_features(observations, by)
-
-    run_features = stages.resume_stage(spark, root, "all", "features", features, ["run_id"]).withColumn(
-        "run_id", F.col("run_id").cast("bigint")
-    )
+        return weights.additive_features(extraction.slot_observations(run_instances, by), by)
 
     def scores() -> DataFrame:
-        lists = requests.select("run_id", pair_sources.mode_list(F.col("mode")).alias("label"))
+        lists = requests.select("run_id", "request", pair_sources.mode_list(F.col("mode")).alias("label"))
         pairs = listed_pairs(spark, data_dir).join(lists, "label")
         units = similarity.distinct_pairs(pairs, by)
-        scored = similarity.score_pairs(units, run_features, by=by)
-        return similarity.nonzero_scores(scored).select("run_id", "path1", "path2", "score")
-
-    run_scores = stages.resume_stage(spark, root, "all", "scores", scores, ["run_id"]).withColumn(
-        "run_id", F.col("run_id").cast("bigint")
-    )
-    files = f"{root}/score_files"
+        scored = similarity.nonzero_scores(similarity.score_pairs(units, run_features, by=by))
+        return scored.join(F.broadcast(lists), "run_id").select("request", "run_id", "path1", "path2", "score")
+
+    stage("missing_inputs", missing)
+    run_instances = stage("instances", instances, ["run_id"])
+    run_features = stage("features", features, ["run_id"])
+    run_scores = stage("scores", scores, ["run_id"])
+    files = f"{root}/{stamp}/score_files"
     if workspace.latest_version(spark, files) is None:
         lines = run_scores.select(
             "run_id",
@@ -310,7 +328,7 @@ def similarity_run(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         per_run = lines.repartition("run_id").sortWithinPartitions("run_id", "_key").select("run_id", "value")
         workspace.write_version(per_run, files, partition_by=["run_id"], text=True)
-    return run_scores.select("run_id", "path1", "path2", "score")
+    return run_scores.select("request", "run_id", "path1", "path2", "score")
 
 
 def summarize_runs(requests: DataFrame, shards: DataFrame, scores: DataFrame) -> DataFrame:

@@ -47,6 +47,25 @@ def test_similarity_run_equals_each_run_alone(spark, folder):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
 
 
+def test_new_run_requests_leave_earlier_runs_alone(spark, folder, tmp_path):
+    for name in ("fragment_lines", "pair_lists"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    first, second = tables.run_requests(spark, folder).orderBy("run_id").limit(2).collect()
+    target = str(tmp_path / "run_requests.parquet")
+    spark.createDataFrame([first], tables.RUN_REQUESTS).write.parquet(target)
+    before = _bag(jobs.similarity_run(spark, str(tmp_path)))
+    root = workspace.job_folder(spark, "run_requests", str(tmp_path), ("fragment_lines", "pair_lists"))
+    stored = set(workspace.batch_paths(spark, f"{root}/scores"))
+    spark.createDataFrame([second], tables.RUN_REQUESTS).write.mode("append").parquet(target)
+    after = _bag(jobs.similarity_run(spark, str(tmp_path)))
+    assert stored < set(workspace.batch_paths(spark, f"{root}/scores"))
+    added = [name for name in workspace.list_children(spark, root) if name.startswith("runs-")]
+    runs = [{row.run_id for row in stages.load_stage(spark, root, name, "instances").select("run_id").distinct().collect()} for name in added]
+    assert sorted(map(tuple, runs)) == [(first.run_id,), (second.run_id,)]
+    assert {key[0] for key in before} == {first.run_id} and before == Counter({k: n for k, n in after.items() if k[0] == first.run_id})
+    assert after == _bag(jobs.similarity_run(spark, folder))
+
+
 def test_stage_rewrite_replaces(spark, folder, tmp_path):
     instances = corpus.path_instances(spark, folder)
     root = str(tmp_path / "stages")
