@@ -40,6 +40,8 @@ SHINGLE_WORDS = 5
 #: Shingles whose frequency is told apart when choosing the rarest; rarer ones count as equal.
 COMMON_SHINGLES = 1 << 18
 LARGEST_SMALL = 16
+#: Shingles that a task gathers before it counts them.
+WAITING_SHINGLES = 1 << 19
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -108,7 +110,7 @@ class CommonShingles:
     def add(self, shingles: np.ndarray) -> None:
         self.waiting.append(shingles)
         self.held += len(shingles)
-        if self.held >= 2_000_000:
+        if self.held >= WAITING_SHINGLES:
             self.settle()
 
     def settle(self) -> None:

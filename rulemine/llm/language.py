@@ -16,17 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulemine.llm.texts import read_documents, slices, utf8_values
+from rulemine.operators.joins import broadcast_if_small
+from rulemine.operators.ranking import top_rows
 
 UNDETERMINED = "und"
 SAMPLES_PER_LANGUAGE = 800
 #: Where the slots of single characters, pairs and triples end.
 SLOT_ENDS = (1 << 14, 5 << 14, 1 << 18)
 FEATURES = SLOT_ENDS[-1]
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")  # a letter, or a number sign such as ½
 
 
 def gram_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +44,10 @@ def gram_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(slots), return_counts=True)
 
 
+def has_letter(text: str) -> bool:
+    return any(match[0].isalpha() for match in _WORD_SIGN.finditer(text))
+
+
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """In how many rows of ``texts`` (text) each slot occurs, and the number of rows."""
 
@@ -122,8 +128,13 @@ def train(
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     held, rows = document_frequencies(labelled)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    chosen = labelled.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= samples_per_language)
+    # Ids are ranked first and texts fetched for the chosen ones only; equal rows count once.
+    keyed = labelled.withColumn("_text", F.xxhash64("text"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("_text")]
+    ranked = top_rows(keyed.select("lang", "doc_id", "_text").distinct(), ["lang"], order, samples_per_language, ["doc_id", "_text"], rank="_rank")
+    wanted = broadcast_if_small(ranked.select(F.col("lang").alias("_lang"), F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "_rank"))
+    same = (F.col("lang") == F.col("_lang")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    chosen = keyed.join(wanted, same).select("lang", "text", "_rank").dropDuplicates(["lang", "_rank"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -175,7 +186,7 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
         for batch in slices(batches):
             names, scores = [], []
             for data in utf8_values(batch.column("text")):
-                if not fitted.languages or not _LETTER.search(data.decode()):
+                if not fitted.languages or not has_letter(data.decode()):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

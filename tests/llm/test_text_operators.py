@@ -125,6 +125,10 @@ def test_languages_on_held_out_texts(spark, documents, odd_rows):
     assert {r.lang_pred for r in odd if r.doc_id in (1, 2, 3)} == {"und"}
 
 
+def test_numbers_are_no_letters():
+    assert [language.has_letter(text) for text in ("½ ² ① 12_", "Ⅷ", "5 é", "① 日")] == [False, False, True, True]
+
+
 def test_languages_that_differ_in_letter_order_only(spark, documents):
     draw = random.Random(9)
 
