@@ -13,9 +13,10 @@ Deng, Tao and Li, 2018):
 
 The size where small ends is the one where listing subsets would cost more than
 scanning.  Documents with equal sets are joined as one.  Within a list, sets
-are first compared with the list's smallest; only sets that this leaves in
-different groups are compared with each other, so a large group of near copies
-costs one comparison a member and not one a pair, and still no link is lost.
+are first compared with the list's smallest, then with a few random neighbours;
+only sets that this leaves in different groups are compared with each other, so
+a large group of near copies costs a few comparisons a member and not one a
+pair, and still no link is lost.
 Bitmaps of the sets rule out most pairs that merely share a passage before any
 text is moved (after Sandes, Teodoro and Melo, 2020); the rest are compared in full.
 
@@ -30,7 +31,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulemine.llm.components import connected_components
@@ -42,6 +43,8 @@ COMMON_SHINGLES = 1 << 18
 LARGEST_SMALL = 16
 #: Shingles that a task gathers before it counts them.
 WAITING_SHINGLES = 1 << 19
+#: Random neighbours that a set is compared with before all sets of a list are.
+NEIGHBOURS = 4
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -252,6 +255,15 @@ def _can_link(size: Column, place: Column, other_size: Column, other_place: Colu
     return (4 * F.least(size, other_size) >= 3 * F.greatest(size, other_size)) & (7 * most >= 3 * (size + other_size))
 
 
+def _can_begin(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
+    """Whether the shingle at these places can be the first that two linked sets share.
+
+    All that they share then stands at these places or later.  Every linked pair
+    passes in one of its lists, and sets that share no more than a passage in few.
+    """
+    return 7 * F.least(size - place, other_size - other_place) >= 3 * (size + other_size)
+
+
 def _member_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     """(set_key, text) of the documents in ``members`` (doc_id, set_key)."""
 
@@ -306,6 +318,37 @@ def _verified(documents: DataFrame, docs: DataFrame, bitmaps: DataFrame, pairs:
     return both.select("a", "b", "own", "other").mapInArrow(run, "a bigint, b bigint")
 
 
+def _open_lists(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(shingle, set_key, size, place, component) of the lists that hold sets of several groups.
+
+    Shingles of one passage often have the same sets in their lists.  Of such
+    lists the one of the rarest shingle stays, which all its sets hold first.
+    """
+    component = F.coalesce("component", "set_key").alias("component")
+    grouped = entries.select("shingle", "set_key", "size", "place").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    grouped = stored(grouped.select("shingle", "set_key", "size", "place", component), "jaccard-join")
+    members = [F.bit_xor(F.xxhash64("set_key", F.lit(part))).alias(f"members_{part}") for part in range(2)]
+    lists = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("place").alias("places"), *members)
+    kept = lists.filter("low < high").groupBy("members_0", "members_1").agg(F.min_by("shingle", "places").alias("shingle"))
+    return stored(grouped.join(kept, "shingle", "left_semi"), "jaccard-join")
+
+
+def _neighbours(open_lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets of different groups that stand side by side in a list shuffled by size class.
+
+    Every set gets a few such partners, whatever the length of its lists.  Near
+    copies that have no one set in common to link with find together this way
+    without a comparison of each with each.
+    """
+    order = Window.partitionBy("shingle").orderBy(F.floor(3 * F.log2("size")), F.xxhash64("set_key", "shingle"), "set_key")
+    before = [F.lag(name).over(order).alias(f"other_{name}") for name in ("set_key", "size", "place", "component")]
+    met = open_lists.select("*", *before).filter("component <> other_component")
+    met = met.filter(_can_link(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place")))
+    picks = [F.min_by("other_set_key", F.xxhash64("shingle", F.lit(pick))) for pick in range(NEIGHBOURS)]
+    pairs = met.groupBy("set_key").agg(F.array(*picks).alias("others")).select("set_key", F.explode("others").alias("other"))
+    return pairs.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents joined by links.
 
@@ -334,16 +377,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     links = stored(_verified(documents, docs, bitmaps, first).unionByName(same_subset.distinct()), "jaccard-join")
     groups = stored(connected_components(links), "jaccard-join")
 
-    grouped = scanned.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    grouped = stored(grouped.select("shingle", "set_key", "size", "place", "component"), "jaccard-join")
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-    open_lists = stored(grouped.join(mixed, "shingle", "left_semi"), "jaccard-join")
+    open_lists = _open_lists(scanned, groups)
+    near = stored(_verified(documents, docs, bitmaps, _neighbours(open_lists)), "jaccard-join")
+    if not near.isEmpty():
+        links = links.unionByName(near)
+        groups = stored(connected_components(links), "jaccard-join")
+        open_lists = _open_lists(open_lists, groups)
     left, right = open_lists.alias("l"), open_lists.alias("r")
-    apart = (F.col("l.component") < F.col("r.component")) & _can_link(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"))
-    second = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart).select(
+    apart = (F.col("l.component") < F.col("r.component")) & _can_begin(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"))
+    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart).select(
         F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b")
     )
-    more = stored(_verified(documents, docs, bitmaps, second), "jaccard-join")
+    more = stored(_verified(documents, docs, bitmaps, rest), "jaccard-join")
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "jaccard-join")
 

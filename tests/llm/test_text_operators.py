@@ -60,6 +60,17 @@ def test_bitmaps_never_overstate_a_difference():
         assert found > 0 or shared > 0
 
 
+def groups_by_brute_force(rows):
+    """Counted (doc_id, n_shingles, component_id) of rows (doc_id, text), comparing each with each."""
+    sets = {key: shingles(text) for key, text in rows}
+    group = {key: key for key in sets}
+    for a, b in combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {key: low if own == high else own for key, own in group.items()}
+    return Counter((key, len(sets[key]), group[key]) for key, _ in rows)
+
+
 def test_jaccard_join_matches_brute_force(documents, odd_rows):
     draw, rows = random.Random(3), []
     for key in range(100, 400):
@@ -70,14 +81,24 @@ def test_jaccard_join_matches_brute_force(documents, odd_rows):
             words = words[draw.randint(0, 1) :]
         rows.append((key, " ".join(words)))
     rows += [row for row in odd_rows if row[0] is not None]
-    sets = {key: shingles(text) for key, text in rows}
-    group = {key: key for key in sets}
-    for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-            low, high = sorted((group[a], group[b]))
-            group = {key: low if own == high else own for key, own in group.items()}
     found = jaccard_join.similar_documents(documents(rows)).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == Counter((key, len(sets[key]), group[key]) for key, _ in rows)
+    assert Counter(map(tuple, found)) == groups_by_brute_force(rows)
+
+
+def test_jaccard_join_of_copies_without_a_centre_and_of_shared_passages(documents):
+    draw = random.Random(8)
+    words = lambda count: [f"w{draw.randrange(5000)}" for _ in range(count)]
+    original, passage, rows = words(200), words(80), []
+    for key in range(150):  # copies that differ too much for any one of them to link with all
+        copy = list(original)
+        for place in draw.sample(range(200), draw.randint(2, 6)):
+            copy[place] = f"edit{draw.randrange(10**9)}"
+        rows.append((key, " ".join(copy)))
+    rows += [(key, " ".join(words(draw.randint(0, 60)) + passage)) for key in range(150, 300)]
+    expected = groups_by_brute_force(rows)
+    found = jaccard_join.similar_documents(documents(rows)).collect()
+    assert Counter(map(tuple, found)) == expected
+    assert 10 < len({component for _, _, component in expected}) < 290
 
 
 def test_best_match_is_the_edit_distance():
