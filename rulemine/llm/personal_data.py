@@ -13,6 +13,7 @@ format rule knows.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -87,10 +88,12 @@ def identifiers(text: str, known: list[Span], context_words: int, least_digits:
         if len(_DIGIT.findall(match[0])) >= least_digits or "@" in match[0].strip("@"):
             if not any(start < match.end() and match.start() < end for start, end, _ in taken):
                 places.append((match.start(), match.end(), None))
+    words = [match.span() for match in _WORD.finditer(text)] if places else []
     for start, end, kind in places:
-        words = _WORD.findall(text[max(0, start - 30 * context_words) : start])
-        if len(words) >= context_words:
-            yield " ".join(words[-context_words:]).lower(), text[start:end], kind, start, end
+        before = bisect_left(words, (start, 0))
+        if before >= context_words:
+            pattern = " ".join(text[first : min(last, start)] for first, last in words[before - context_words : before])
+            yield pattern.lower(), text[start:end], kind, start, end
 
 
 _FOUND = "doc_id bigint, text_hash bigint, spans array<struct<kind: string, start: int, end: int>>, uses array<struct<pattern: string, instance: string, kind: string, start: int, end: int>>"

@@ -134,6 +134,13 @@ def test_patterns_lead_to_unknown_identifiers(documents, odd_rows):
     assert personal_data.find_personal_data(documents([])).count() == 0
 
 
+def test_patterns_hold_whole_words_however_far_away():
+    long = "x" * 500
+    text = f"my {long}  {'-' * 300} 555010299"  # a made-up number
+    assert list(personal_data.identifiers(text, [], 2, 5)) == [(f"my {long}", "555010299", None, len(text) - 9, len(text))]
+    assert not list(personal_data.identifiers("call 555010299", [], 2, 5))
+
+
 def test_languages_on_held_out_texts(spark, documents, odd_rows):
     words = {"aa": "the of and thing with over", "bb": "der und nicht mit schlecht auch", "cc": "les une est dans pour avec"}
     draw = random.Random(4)
