@@ -60,7 +60,7 @@ def test_new_run_requests_leave_earlier_runs_alone(spark, folder, tmp_path):
     after = _bag(jobs.similarity_run(spark, str(tmp_path)))
     assert stored < set(workspace.batch_paths(spark, f"{root}/scores"))
     added = [name for name in workspace.list_children(spark, root) if name.startswith("runs-")]
-    runs = [{row.run_id for row in stages.load_stage(spark, root, name, "instances").select("run_id").distinct().collect()} for name in added]
+    runs = [{row.run_id for row in stages.load_stage(spark, root, name, "scores").select("run_id").distinct().collect()} for name in added]
     assert sorted(map(tuple, runs)) == [(first.run_id,), (second.run_id,)]
     assert {key[0] for key in before} == {first.run_id} and before == Counter({k: n for k, n in after.items() if k[0] == first.run_id})
     assert after == _bag(jobs.similarity_run(spark, folder))
