@@ -7,10 +7,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulemine.functions.fragments import strip_one_cr
+from rulemine.functions.fragments import fence, strip_one_cr
 from rulemine.operators import evaluation, extraction, similarity, weights
 from rulemine.plans.corpus import analyzed_of, delivered_lines
-from rulemine.plans.features import features_of, stored
+from rulemine.plans.features import features_of, stored, stored_triples
 from rulemine.plans.scoring import SCORE_COLUMNS, labelled_scores, listed_pairs
 
 DEFAULT_SPAN = 50
@@ -30,29 +30,29 @@ def yearly_counts(value: Column) -> Column:
 
 def period_counts(years: Column, span: int) -> Column:
     """(period, n) with the counts of each period summed, for periods with more than 0."""
-    dated = F.transform(years, lambda entry: F.struct((entry["year"] - entry["year"] % span).alias("period"), entry["n"].alias("n")))
-    periods = F.array_distinct(F.transform(dated, lambda entry: entry["period"]))
-    summed = F.transform(
-        periods,
-        lambda period: F.struct(
-            period.alias("period"),
-            F.aggregate(F.filter(dated, lambda entry: entry["period"] == period), F.lit(0).cast("bigint"), lambda total, entry: total + entry["n"]).alias("n"),
-        ),
-    )
+
+    def period(entry: Column) -> Column:
+        return entry["year"] - entry["year"] % span
+
+    def total(wanted: Column) -> Column:
+        return F.aggregate(years, F.lit(0).cast("bigint"), lambda sum_, entry: sum_ + F.when(period(entry) == wanted, entry["n"]).otherwise(0))
+
+    periods = F.array_distinct(F.transform(years, period))
+    summed = F.transform(periods, lambda wanted: F.struct(wanted.alias("period"), total(wanted).alias("n")))
     return F.filter(summed, lambda entry: entry["n"] > 0)
 
 
 def period_instances(lines: DataFrame, span: int) -> DataFrame:
     """One relation instance per accepted line and period, with the period's count as ``n``.
 
-    Years are summed within the row, so that a line with hundreds of them is one row
-    until it is parsed, and then one per period.
+    Years are summed within the row before anything is moved, so that a line with
+    hundreds of them is one short row until it is parsed, and then one per period.
     """
-    dated = lines.select("line_id", "value", yearly_counts(F.col("value")).alias("years"))
-    analyzed = analyzed_of(dated, ("line_id", "years"))
-    instances = extraction.path_instances(analyzed, ("line_id", "years")).dropDuplicates(["line_id"])
-    columns = ["line_id", "path", "slot_x", "x", "slot_y", "y"]
-    return instances.select(*columns, F.inline(period_counts(F.col("years"), span)))
+    dated = fence(lines.select("line_id", "value", yearly_counts(F.col("value")).alias("years")))
+    summed = fence(dated.select("line_id", "value", period_counts(F.col("years"), span).alias("periods")))
+    analyzed = analyzed_of(summed, ("line_id", "periods"))
+    instances = extraction.path_instances(analyzed, ("line_id", "periods")).dropDuplicates(["line_id"])
+    return instances.select("line_id", "path", "slot_x", "x", "slot_y", "y", F.inline("periods"))
 
 
 def period_pair_scores(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
@@ -61,8 +61,8 @@ def period_pair_scores(spark: SparkSession, data_dir: str, span: int = DEFAULT_S
     All periods are weighted and scored in one plan, keyed by period.
     """
     by = ("period",)
-    collapsed = stored(weights.collapse(extraction.slot_observations(period_instances(delivered_lines(spark, data_dir), span), by), by))
-    features = stored(weights.side_features(weights.assign_sides(weights.weights_of_collapsed(collapsed, by), by), by))
+    triples = stored_triples(extraction.slot_observations(period_instances(delivered_lines(spark, data_dir), span), by), by)
+    features = stored(weights.side_features(weights.assign_sides(weights.weights_of_triples(triples, by), by), by))
     labelled = similarity.distinct_pairs(listed_pairs(spark, data_dir), ("label",))
     # A pair can only score in periods that know its first path.
     seen = features.select("period", F.col("path").alias("path1")).distinct()

@@ -221,3 +221,11 @@ def test_changed_rules_tell_gained_from_lost(spark):
     after = spark.createDataFrame([("a", "b", 0.6), ("a", "d", 0.3), ("b", "c", 0.2), ("c", "d", 0.9)], schema)
     found = sorted(map(tuple, revisions.changed_rules(before, after, 0.3).collect()))
     assert found == [("a", "c", "removed", 0.5, None), ("a", "d", "added", 0.1, 0.3), ("b", "c", "removed", 0.4, 0.2), ("c", "d", "added", None, 0.9)]
+
+
+def test_years_are_summed_before_lines_are_moved(spark):
+    lines = spark.createDataFrame([(1, "a.tsv", None, "causes\tsmoke/NN/nsubj/2 causes/VBZ/ROOT/0 cough/NN/dobj/2\t10\t1901,3\t1949,4\t1950,3")], FRAGMENT_LINES)
+    instances = corpus_parts.period_instances(lines, 50)
+    assert sorted((row.period, row.n) for row in instances.collect()) == [(1900, 7), (1950, 3)]
+    moved = instances._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(periods" in moved and "first(years" not in moved
