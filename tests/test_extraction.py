@@ -112,3 +112,9 @@ def test_chains_and_positions(analyzed):
                for r in extraction.locate_arguments(out).collect()}
     assert located["ok8"] == (1, 2, 4)
     assert located["bad5"] == (3, 2, None)
+
+
+def test_a_line_is_split_once(spark):
+    analyzed = analyzed_of(lines_frame(spark, [(1, "causes\tsmoke/NN/nsubj/2 causes/VBZ/ROOT/0 cough/NN/dobj/2\t10")]))
+    plan = extraction.path_instances(analyzed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", /, -1)") == 1
