@@ -93,6 +93,19 @@ def test_score_new_pairs_rerun_adds_nothing(spark, folder):
     assert first == _bag(jobs.pair_scores_job(spark, folder))
 
 
+def test_new_pair_lists_are_scored_together(spark, folder, tmp_path):
+    os.symlink(os.path.join(folder, "fragment_lines.parquet"), tmp_path / "fragment_lines.parquet")
+    lines, target = tables.pair_lists(spark, folder), str(tmp_path / "pair_lists.parquet")
+    store = workspace.job_folder(spark, "pair_scores_incremental", str(tmp_path), ("fragment_lines",))
+    lines.where(F.col("pair_id") % 3 == 0).write.parquet(target)
+    jobs.score_new_pairs(spark, str(tmp_path))
+    assert len(workspace.batch_paths(spark, f"{store}/scores")) == 1
+    lines.where(F.col("pair_id") % 3 != 0).write.mode("append").parquet(target)
+    scored = _bag(jobs.score_new_pairs(spark, str(tmp_path)))
+    assert len(workspace.batch_paths(spark, f"{store}/scores")) == 2
+    assert scored == _bag(jobs.pair_scores_job(spark, str(tmp_path)))
+
+
 def test_stream_landing_survives_restart(spark, folder):
     once = _bag(ingest.corpus_stream_ingest(spark, folder))
     restarted = _bag(ingest.corpus_stream_ingest(spark, folder))
