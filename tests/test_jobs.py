@@ -15,6 +15,7 @@ from rulemine.plans.features import corpus_features
 from rulemine.sources import exports, stages, tables, workspace
 from rulemine.sources.pairs import is_positive_mode
 from rulemine.streaming import ingest
+from tests.conftest import lines_frame
 
 
 @pytest.fixture(scope="module")
@@ -93,17 +94,21 @@ def test_score_new_pairs_rerun_adds_nothing(spark, folder):
     assert first == _bag(jobs.pair_scores_job(spark, folder))
 
 
-def test_new_pair_lists_are_scored_together(spark, folder, tmp_path):
-    os.symlink(os.path.join(folder, "fragment_lines.parquet"), tmp_path / "fragment_lines.parquet")
-    lines, target = tables.pair_lists(spark, folder), str(tmp_path / "pair_lists.parquet")
-    store = workspace.job_folder(spark, "pair_scores_incremental", str(tmp_path), ("fragment_lines",))
-    lines.where(F.col("pair_id") % 3 == 0).write.parquet(target)
-    jobs.score_new_pairs(spark, str(tmp_path))
-    assert len(workspace.batch_paths(spark, f"{store}/scores")) == 1
-    lines.where(F.col("pair_id") % 3 != 0).write.mode("append").parquet(target)
-    scored = _bag(jobs.score_new_pairs(spark, str(tmp_path)))
-    assert len(workspace.batch_paths(spark, f"{store}/scores")) == 2
-    assert scored == _bag(jobs.pair_scores_job(spark, str(tmp_path)))
+def test_new_pair_lists_are_scored_together(spark, tmp_path):
+    verbs, folder, target = ("make", "build", "form"), str(tmp_path), str(tmp_path / "pair_lists.parquet")
+    texts = [f"{verb}\t{x}/NN/nsubj/2 {verb}/VB/ROOT/0 {y}/NN/dobj/2\t{n}" for verb in verbs for n, (x, y) in enumerate(("ab", "cd", verb[:2]), 3)]
+    lines_frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "fragment_lines.parquet"))
+    store = workspace.job_folder(spark, "pair_scores_incremental", folder, ("fragment_lines",))
+    arrivals = [
+        [(1, "positive.tsv", "X make Y\tX build Y"), (2, "negative.tsv", "X make Y\tX form Y"), (3, "more.tsv", "X form Y\tX build Y")],
+        [(4, "positive.tsv", "X make Y\tX build Y"), (5, "positive.tsv", "X form Y\tX make Y"), (6, "late.tsv", "X build Y\tX make Y")],
+    ]
+    for calls, lines in enumerate(arrivals, 1):
+        spark.createDataFrame(lines, tables.PAIR_LISTS).write.mode("append").parquet(target)
+        scored = _bag(jobs.score_new_pairs(spark, folder))
+        assert len(workspace.batch_paths(spark, f"{store}/scores")) == calls
+        assert scored == _bag(jobs.pair_scores_job(spark, folder))
+    assert len(scored) == 5
 
 
 def test_stream_landing_survives_restart(spark, folder):
